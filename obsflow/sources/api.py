@@ -38,12 +38,15 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(responses: DataFrame) -> DataFrame:
+def accepted_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of every accepted response, with its 1-based position.
 
     Columns: response_id, series_code, requested_at, position, data, valor.
+    ``dedupe=False`` skips collapsing repeated responses, for callers whose
+    result does not change when a response is counted twice.
     """
-    outcome = with_outcome(distinct_responses(responses).where(F.col("http_status") == 200))
+    distinct = distinct_responses(responses) if dedupe else responses
+    outcome = with_outcome(distinct.where(F.col("http_status") == 200))
     return outcome.where("accepted").select(
         "response_id",
         "series_code",
