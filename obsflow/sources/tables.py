@@ -7,6 +7,9 @@ of itself deletes the input before it has been read.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,10 +36,20 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _location(path: str) -> str:
+    """A path without its file-system scheme and authority, for comparing locations."""
+    parsed = urlparse(path)
+    location = parsed.path if parsed.scheme else path
+    if not parsed.scheme or parsed.scheme == "file":
+        location = os.path.abspath(location)
+    return location.rstrip("/")
+
+
 def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
+    target = _location(path)
     for source in df.inputFiles():
-        if source.rstrip("/").startswith(target + "/") or source.rstrip("/") == target:
+        location = _location(source)
+        if location == target or location.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
 
 
