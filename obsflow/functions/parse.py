@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 DAY_FIRST_FORMAT = "dd/MM/yyyy"
 
-# Exactly two-digit day, two-digit month and four-digit year.
-_DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# Exactly two-digit day, two-digit month and four-digit year other than 0000,
+# with nothing before or after (\z, unlike $, also rejects a final newline).
+_DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 
 # A signed decimal (digits with an optional point, optionally an exponent),
 # or NaN or Infinity, with optional white space around it.
@@ -30,9 +31,7 @@ def _col(c: Column | str) -> Column:
 def day_first_date(text: Column | str) -> Column:
     """``dd/MM/yyyy`` text to a date; null unless the text is exactly that and the day exists."""
     text = _col(text)
-    parsed = F.try_to_date(text, DAY_FIRST_FORMAT)
-    well_formed = text.rlike(_DAY_FIRST_SHAPE) & (F.length(text) == 10)
-    return F.when(well_formed & (F.year(parsed) >= 1), parsed)
+    return F.when(text.rlike(_DAY_FIRST_SHAPE), F.try_to_date(text, DAY_FIRST_FORMAT))
 
 
 def parse_value(text: Column | str) -> Column:
@@ -47,15 +46,17 @@ def format_day_first(date: Column | str) -> Column:
 
 
 def is_finite(value: Column | str) -> Column:
-    """True for a number other than NaN and the infinities; null stays null."""
-    value = _col(value)
-    return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    """True for a number other than NaN and the infinities; null for null.
+
+    Spark orders NaN above infinity, so one comparison rejects both and the
+    value expression is referenced once.
+    """
+    return F.abs(_col(value)) < F.lit(float("inf"))
 
 
 def is_valid_observation(obs_date: Column | str, value: Column | str) -> Column:
     """A usable observation: a date and a finite value."""
-    obs_date, value = _col(obs_date), _col(value)
-    return obs_date.isNotNull() & value.isNotNull() & is_finite(value)
+    return _col(obs_date).isNotNull() & is_finite(value)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -44,5 +44,4 @@ def valid_rows(typed: DataFrame, date: str = "obs_date", value: str = "value") -
 
 def bad_value(value: str = "value"):
     """True where a value is missing, NaN or infinite."""
-    v = F.col(value)
-    return v.isNull() | ~is_finite(v)
+    return F.coalesce(~is_finite(value), F.lit(True))

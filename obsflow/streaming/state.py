@@ -1,8 +1,8 @@
 """Per-group state functions for ``applyInPandasWithState``.
 
-Each group's state is bounded by the calendar, not by the data: a (series,
-year) group holds at most one entry per day of the year, and a (series,
-date) group holds the records that have carried that date.
+Groups are (series, year), so each group's state is bounded by the calendar,
+not by the data: at most one current value per day of the year, or the
+records that have carried each day of the year.
 """
 
 from __future__ import annotations
@@ -96,6 +96,7 @@ def update_yearly_mean(key: tuple, batches: Iterator[pd.DataFrame], state) -> It
 
 ALERT_STATE = T.StructType(
     [
+        T.StructField("dates", T.ArrayType(T.DateType())),
         T.StructField("ats", T.ArrayType(T.TimestampType())),
         T.StructField("ids", T.ArrayType(T.LongType())),
         T.StructField("positions", T.ArrayType(T.IntegerType())),
@@ -117,54 +118,69 @@ ALERT_CHANGES = T.StructType(
     ]
 )
 
+_NONE = float("nan")
+
+
+def _same_emission(a: float, b: float) -> bool:
+    return a == b or (a != a and b != b)
+
 
 def update_revision_alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Recompute the alerts of one (series_code, obs_date) after new records arrive.
-
-    Records are ordered by (requested_at, response_id, position); a record is
-    an alert when its value differs from the previous record's.  A late
-    record can create or cancel alerts of records already emitted, so rows
-    whose alert status changed are emitted again, with ``is_alert`` false for
-    a cancelled alert.  ``emitted`` remembers each record's last emitted old
-    value (NaN for none).
+    """Recompute the alerts of one (series_code, year) after new records arrive.
+
+    Per observation date, records are ordered by (requested_at, response_id,
+    position); a record is an alert when its value differs from the previous
+    record's.  A late record can create or cancel alerts of records already
+    emitted, so records whose alert changed are emitted again, with
+    ``is_alert`` false for a cancelled alert.  ``emitted`` remembers each
+    record's last emitted old value (NaN for none).
     """
     history: dict = {}
     if state.exists:
-        ats, ids, positions, values, emitted = state.get
-        for a, i, p, v, e in zip(ats, ids, positions, values, emitted):
-            history[(int(i), int(p))] = [pd.Timestamp(a), float(v), float(e)]
+        for d, a, i, p, v, e in zip(*state.get):
+            history[(d, int(i), int(p))] = [pd.Timestamp(a), float(v), float(e)]
+    touched = set()
     for batch in batches:
-        for a, i, p, v in zip(batch["requested_at"], batch["response_id"], batch["position"], batch["value"]):
-            history.setdefault((int(i), int(p)), [pd.Timestamp(a), float(v), float("nan")])
-    order = sorted(history, key=lambda k: (history[k][0], k[0], k[1]))
+        for d, a, i, p, v in zip(
+            batch["obs_date"], batch["requested_at"], batch["response_id"], batch["position"], batch["value"]
+        ):
+            history.setdefault((d, int(i), int(p)), [pd.Timestamp(a), float(v), _NONE])
+            touched.add(d)
+    order = sorted(history, key=lambda k: (k[0], history[k][0], k[1], k[2]))
     changes = []
-    previous = None
-    for rid, pos in order:
-        at, value, emitted = history[(rid, pos)]
-        old = previous if previous is not None and previous != value else float("nan")
-        if not (old == emitted or (old != old and emitted != emitted)):
-            changes.append((rid, pos, old, value, at, old == old))
-            history[(rid, pos)][2] = old
-        previous = value
+    previous_date, previous_value = None, None
+    for k in order:
+        d, rid, pos = k
+        at, value, emitted = history[k]
+        if d != previous_date:
+            previous_date, previous_value = d, None
+        if d in touched:
+            old = previous_value if previous_value is not None and previous_value != value else _NONE
+            if not _same_emission(old, emitted):
+                changes.append((rid, pos, d, old, value, at))
+                history[k][2] = old
+        previous_value = value
     state.update(
         (
-            [history[k][0].to_pydatetime() for k in order],
             [k[0] for k in order],
+            [history[k][0].to_pydatetime() for k in order],
             [k[1] for k in order],
+            [k[2] for k in order],
             [history[k][1] for k in order],
             [history[k][2] for k in order],
         )
     )
     if changes:
+        alert = [c[3] == c[3] for c in changes]
         yield pd.DataFrame(
             {
                 "response_id": [c[0] for c in changes],
                 "position": pd.array([c[1] for c in changes], dtype="int32"),
                 "series_code": [key[0]] * len(changes),
-                "obs_date": [key[1]] * len(changes),
-                "old_value": [c[2] if c[5] else None for c in changes],
-                "new_value": [c[3] for c in changes],
-                "requested_at": [c[4] for c in changes],
-                "is_alert": [c[5] for c in changes],
+                "obs_date": [c[2] for c in changes],
+                "old_value": [c[3] if a else None for c, a in zip(changes, alert)],
+                "new_value": [c[4] for c in changes],
+                "requested_at": [c[5] for c in changes],
+                "is_alert": alert,
             }
         )

@@ -162,9 +162,10 @@ def revision_alert_stream(
 ) -> StreamingQuery:
     """Alert on every record that changes the value last seen for its series and date."""
     records = valid_typed_records(accepted_records(responses, dedupe=False)).select(
-        "series_code", "obs_date", "requested_at", "response_id", "position", "value"
+        "series_code", F.year("obs_date").alias("ano"), "obs_date", "requested_at", "response_id",
+        "position", "value",
     )
-    alerts = records.groupBy("series_code", "obs_date").applyInPandasWithState(
+    alerts = records.groupBy("series_code", "ano").applyInPandasWithState(
         state.update_revision_alerts, state.ALERT_CHANGES, state.ALERT_STATE, "update",
         GroupStateTimeout.NoTimeout,
     )

@@ -116,9 +116,11 @@ def test_revision_alerts_late_record_cancels_alert(spark, tmp_path):
 
     s = State()
     t = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
-    first = pd.DataFrame({"requested_at": [t[0], t[2]], "response_id": [1, 3], "position": [1, 1], "value": [1.0, 2.0]})
-    out1 = pd.concat(list(state.update_revision_alerts((7, dt.date(2025, 1, 1)), iter([first]), s)))
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    first = pd.DataFrame({"obs_date": [day, day, other], "requested_at": [t[0], t[2], t[0]],
+                          "response_id": [1, 3, 1], "position": [1, 1, 2], "value": [1.0, 2.0, 9.0]})
+    out1 = pd.concat(list(state.update_revision_alerts((7, 2025), iter([first]), s)))
     assert list(zip(out1.response_id, out1.is_alert)) == [(3, True)]
-    late = pd.DataFrame({"requested_at": [t[1]], "response_id": [2], "position": [1], "value": [2.0]})
-    out2 = pd.concat(list(state.update_revision_alerts((7, dt.date(2025, 1, 1)), iter([late]), s)))
+    late = pd.DataFrame({"obs_date": [day], "requested_at": [t[1]], "response_id": [2], "position": [1], "value": [2.0]})
+    out2 = pd.concat(list(state.update_revision_alerts((7, 2025), iter([late]), s)))
     assert sorted(zip(out2.response_id, out2.is_alert)) == [(2, True), (3, False)]
