@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from obsflow.functions.json_records import decode_records
 from obsflow.operators import requests
-from obsflow.sources.tables import read_input
+from obsflow.sources.http import Transport, fetch_payloads
+from obsflow.sources.tables import read_input, read_table
 
 CATALOG = "series_catalog"
 
@@ -22,6 +25,78 @@ def chunked_request_plan(
     return requests.chunked_request_plan(read_input(spark, folder, CATALOG), as_of, days, chunk)
 
 
+def fetch_series(
+    catalog: DataFrame,
+    as_of: str,
+    transport: Transport | None = None,
+    days: int = 3650,
+    chunk: int | None = None,
+    parallelism: int | None = None,
+    timeout: float = 30.0,
+) -> DataFrame:
+    """Fetch every planned request on executors; one payload row per request.
+
+    HTTP errors and timeouts fail the job, as a single fetch should.
+    """
+    plan = (
+        requests.request_plan(catalog, as_of, days)
+        if chunk is None
+        else requests.chunked_request_plan(catalog, as_of, days, chunk)
+    )
+    return fetch_payloads(plan, transport, timeout, parallelism, fail_on_error=True)
+
+
+def backfill(
+    spark: SparkSession,
+    catalog: DataFrame,
+    landing: str,
+    as_of: str,
+    transport: Transport | None = None,
+    days: int = 3650,
+    chunk: int = 365,
+    max_rounds: int = 3,
+    parallelism: int | None = None,
+    timeout: float = 30.0,
+) -> DataFrame:
+    """Fetch every chunk of each series' range, retrying failed chunks in rounds.
+
+    Each round fetches the chunks still without an accepted response and
+    appends the payloads to the ``landing`` table (partition ``attempt``), so
+    a chunk is never fetched again once landed and a rerun of the loop reads
+    what earlier rounds wrote.  Stops when every chunk is landed or after
+    ``max_rounds`` rounds.  Returns one row per chunk with its attempts, the
+    status of its last attempt and whether it landed.
+    """
+    plan = requests.chunked_request_plan(catalog, as_of, days, chunk)
+    keys = ["series_code", "chunk_no"]
+    for attempt in range(1, max_rounds + 1):
+        if attempt == 1:
+            pending = plan
+        else:
+            landed = read_table(spark, landing).where("accepted").select(*keys)
+            pending = plan.join(landed, keys, "left_anti")
+        if attempt > 1 and pending.isEmpty():
+            break
+        payloads = fetch_payloads(
+            pending.withColumn("attempt", F.lit(attempt)), transport, timeout, parallelism, fail_on_error=False
+        )
+        accepted = F.coalesce(F.col("http_status") == 200, F.lit(False)) & decode_records(
+            F.when(F.col("http_status") == 200, F.col("body"))
+        ).isNotNull()
+        payloads.withColumn("accepted", accepted).write.mode("append").partitionBy("attempt").parquet(landing)
+    outcomes = read_table(spark, landing)
+    last = F.max(F.struct("attempt", "http_status"))
+    return outcomes.groupBy(*keys, "date_from", "date_to", "url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        last.alias("_last"),
+        F.max(F.col("accepted").cast("int")).alias("_landed"),
+    ).select(
+        *keys, "date_from", "date_to", "url", "attempts",
+        F.col("_last.http_status").alias("last_status"),
+        (F.col("_landed") == 1).alias("landed"),
+    )
+
+
 _URL_SQL = (
     "'https://series-api.example.test/dados/serie/' || CAST(series_code AS VARCHAR) "
     "|| '/dados?formato=json&dataInicial=' || date_from || '&dataFinal=' || date_to"

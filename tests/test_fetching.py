@@ -36,7 +36,7 @@ def test_chunks_tile_the_range(spark, days, chunk, as_of):
     assert [r.chunk_no for r in rows] == list(range(len(rows)))
 
 
-def _canned(url, timeout):
+def _canned(url, timeout, attempt):
     # Made-up responses for the test: one series answers, one fails.
     if "/serie/11/" in url:
         return 200, '[{"data":"27/05/2016","valor":"0.052531"}]'
@@ -62,3 +62,34 @@ def test_fetch_without_failing_returns_status(spark):
     plan = request_plan(_catalog(spark, (11, 404, 500)), "2026-05-22")
     got = {r.series_code: r.http_status for r in fetch_payloads(plan, transport=_canned, fail_on_error=False).collect()}
     assert got == {11: 200, 404: 404, 500: None}
+
+
+def _flaky(url, timeout, attempt):
+    # Made-up API for the test: series 2 fails twice, series 3 never answers.
+    if "/serie/2/" in url and attempt < 3:
+        return 503, "<html>busy</html>"
+    if "/serie/3/" in url:
+        return None, None
+    return 200, "[]"
+
+
+def test_backfill_retries_until_landed_or_limit(spark, tmp_path):
+    from obsflow.plans.fetching import backfill
+
+    catalog = _catalog(spark, (1, 2, 3))
+    result = backfill(spark, catalog, str(tmp_path / "payloads"), "2026-12-31", transport=_flaky,
+                      days=729, chunk=365, max_rounds=3)
+    got = {(r.series_code, r.chunk_no): (r.attempts, r.last_status, r.landed) for r in result.collect()}
+    assert got == {
+        (1, 0): (1, 200, True), (1, 1): (1, 200, True),
+        (2, 0): (3, 200, True), (2, 1): (3, 200, True),
+        (3, 0): (3, None, False), (3, 1): (3, None, False),
+    }
+
+
+def test_backfill_stops_when_complete(spark, tmp_path):
+    from obsflow.plans.fetching import backfill
+
+    result = backfill(spark, _catalog(spark, (1,)), str(tmp_path / "payloads"), "2026-12-31",
+                      transport=_flaky, days=10, chunk=5, max_rounds=5)
+    assert {r.attempts for r in result.collect()} == {1}
