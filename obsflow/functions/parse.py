@@ -29,9 +29,15 @@ def _col(c: Column | str) -> Column:
 
 
 def day_first_date(text: Column | str) -> Column:
-    """``dd/MM/yyyy`` text to a date; null unless the text is exactly that and the day exists."""
+    """``dd/MM/yyyy`` text to a date; null unless the text is exactly that and the day exists.
+
+    Once the shape is checked, the parts are rearranged as ISO ``yyyy-MM-dd``
+    and cast, which Spark parses faster than a pattern and which gives null
+    for a day that does not exist (31/04, 29/02 of a common year).
+    """
     text = _col(text)
-    return F.when(text.rlike(_DAY_FIRST_SHAPE), F.try_to_date(text, DAY_FIRST_FORMAT))
+    iso = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2))
+    return F.when(text.rlike(_DAY_FIRST_SHAPE), iso.try_cast("date"))
 
 
 def parse_value(text: Column | str) -> Column:
