@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,16 @@ def fetch_series(
     return fetch_payloads(plan, transport, timeout, parallelism, fail_on_error=True)
 
 
+def _landed_rounds(spark: SparkSession, landing: str) -> tuple[DataFrame | None, int]:
+    """The landing table of earlier rounds, if any, and the last round number in it."""
+    try:
+        table = read_table(spark, landing)
+    except AnalysisException:
+        return None, 0
+    last = table.agg(F.max("attempt")).first()[0]
+    return table, int(last or 0)
+
+
 def backfill(
     spark: SparkSession,
     catalog: DataFrame,
@@ -61,29 +72,36 @@ def backfill(
     """Fetch every chunk of each series' range, retrying failed chunks in rounds.
 
     Each round fetches the chunks still without an accepted response and
-    appends the payloads to the ``landing`` table (partition ``attempt``), so
-    a chunk is never fetched again once landed and a rerun of the loop reads
-    what earlier rounds wrote.  Stops when every chunk is landed or after
-    ``max_rounds`` rounds.  Returns one row per chunk with its attempts, the
-    status of its last attempt and whether it landed.
+    writes the payloads to its own partition (``attempt``) of the ``landing``
+    table.  A landed chunk is never fetched again, and a restarted backfill
+    continues after the last round found in ``landing``; a round that is
+    run again replaces its own partition only.  Stops when every chunk is
+    landed or after ``max_rounds`` rounds.  Returns one row per chunk with
+    its attempts, the status of its last attempt and whether it landed.
     """
     plan = requests.chunked_request_plan(catalog, as_of, days, chunk)
     keys = ["series_code", "chunk_no"]
-    for attempt in range(1, max_rounds + 1):
-        if attempt == 1:
-            pending = plan
-        else:
-            landed = read_table(spark, landing).where("accepted").select(*keys)
-            pending = plan.join(landed, keys, "left_anti")
-        if attempt > 1 and pending.isEmpty():
-            break
+    accepted = F.coalesce(F.col("http_status") == 200, F.lit(False)) & decode_records(
+        F.when(F.col("http_status") == 200, F.col("body"))
+    ).isNotNull()
+    table, last_round = _landed_rounds(spark, landing)
+    for attempt in range(last_round + 1, max_rounds + 1):
+        pending = plan
+        if table is not None:
+            pending = plan.join(table.where("accepted").select(*keys), keys, "left_anti")
+            if pending.isEmpty():
+                break
         payloads = fetch_payloads(
             pending.withColumn("attempt", F.lit(attempt)), transport, timeout, parallelism, fail_on_error=False
         )
-        accepted = F.coalesce(F.col("http_status") == 200, F.lit(False)) & decode_records(
-            F.when(F.col("http_status") == 200, F.col("body"))
-        ).isNotNull()
-        payloads.withColumn("accepted", accepted).write.mode("append").partitionBy("attempt").parquet(landing)
+        (
+            payloads.withColumn("accepted", accepted)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("attempt")
+            .parquet(landing)
+        )
+        table = read_table(spark, landing)
     outcomes = read_table(spark, landing)
     last = F.max(F.struct("attempt", "http_status"))
     return outcomes.groupBy(*keys, "date_from", "date_to", "url").agg(

@@ -93,3 +93,14 @@ def test_backfill_stops_when_complete(spark, tmp_path):
     result = backfill(spark, _catalog(spark, (1,)), str(tmp_path / "payloads"), "2026-12-31",
                       transport=_flaky, days=10, chunk=5, max_rounds=5)
     assert {r.attempts for r in result.collect()} == {1}
+
+
+def test_backfill_resumes_after_a_stop(spark, tmp_path):
+    from obsflow.plans.fetching import backfill
+
+    landing = str(tmp_path / "payloads")
+    catalog = _catalog(spark, (1, 2, 3))
+    backfill(spark, catalog, landing, "2026-12-31", transport=_flaky, days=729, chunk=365, max_rounds=1)
+    resumed = backfill(spark, catalog, landing, "2026-12-31", transport=_flaky, days=729, chunk=365, max_rounds=3)
+    got = {(r.series_code, r.chunk_no): (r.attempts, r.landed) for r in resumed.collect()}
+    assert got[(1, 0)] == (1, True) and got[(2, 1)] == (3, True) and got[(3, 0)] == (3, False)
