@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.operators import aggregates, catalog, current
+from obsflow.operators import aggregates, catalog, current, reconcile
 from obsflow.plans.common_sql import (
+    CURRENT_API_VALUES_SQL,
     CURRENT_OBSERVATIONS_SQL,
     VALID_OBSERVATIONS_SQL,
     day_first_date_sql,
@@ -13,6 +14,7 @@ from obsflow.plans.common_sql import (
     normalized_periodicity_sql,
 )
 from obsflow.plans.observations import current_input, typed_input
+from obsflow.sources.api import accepted_records
 from obsflow.sources.tables import read_input
 
 CATALOG = "series_catalog"
@@ -125,3 +127,19 @@ SELECT series_code,
        {day_first_date_sql('first_date')} AS first_date, last_modified, active
 FROM series_catalog
 """
+
+
+def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Series and dates whose current value from landed files differs from the API's."""
+    landing = current_input(spark, folder)
+    api = reconcile.current_api_values(accepted_records(read_input(spark, folder, "api_responses"), dedupe=False))
+    return reconcile.disagreements(landing, api)
+
+
+SOURCE_RECONCILIATION_SQL = f"""
+SELECT l.series_code, l.obs_date, l.value AS landing_value, l.landed_at AS landing_at,
+       a.value AS api_value, a.updated_at AS api_at
+FROM ({CURRENT_OBSERVATIONS_SQL}) l
+JOIN ({CURRENT_API_VALUES_SQL}) a ON l.series_code = a.series_code AND l.obs_date = a.obs_date
+WHERE l.value <> a.value
+"""

@@ -76,3 +76,23 @@ SELECT response_id, series_code, requested_at, CAST(i + 1 AS INTEGER) AS positio
 FROM (SELECT * FROM ({RESPONSE_OUTCOMES_SQL}) a WHERE accepted) o,
      range(CAST(CASE WHEN accepted THEN json_array_length(body) ELSE 0 END AS BIGINT)) t(i)
 """
+
+
+# Typed, valid records of accepted responses.
+VALID_API_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT response_id, position, series_code, requested_at,
+         CASE WHEN regexp_full_match(data, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr(data, 7, 4) <> '0000'
+              THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS obs_date,
+         CASE WHEN regexp_full_match(valor, '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\\s*')
+              THEN TRY_CAST(trim(valor) AS DOUBLE) END AS value
+  FROM ({ACCEPTED_RECORDS_SQL}) r) t
+WHERE obs_date IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+"""
+
+CURRENT_API_VALUES_SQL = f"""
+SELECT series_code, obs_date, value, requested_at AS updated_at, response_id, position FROM ({VALID_API_RECORDS_SQL}) v
+QUALIFY row_number() OVER (PARTITION BY series_code, obs_date
+                           ORDER BY requested_at DESC, response_id DESC, position DESC) = 1
+"""
+

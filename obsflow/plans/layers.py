@@ -22,6 +22,8 @@ from obsflow.plans.common_sql import (
     ACCEPTED_RECORDS_SQL,
     CURRENT_OBSERVATIONS_SQL,
     TYPED_OBSERVATIONS_SQL,
+    VALID_API_RECORDS_SQL,
+    VALID_OBSERVATIONS_SQL,
     exact_mean_sql,
 )
 from obsflow.session import run_folder
@@ -329,3 +331,29 @@ SELECT response_id, position, series_code, requested_at,
             THEN TRY_CAST(trim(valor) AS DOUBLE) END AS value
 FROM ({ACCEPTED_RECORDS_SQL}) r
 """
+
+# Landed rows and API records as candidates for the current value of a key:
+# latest time, then records before rows, then greater id, then greater position.
+_CANDIDATES_SQL = f"""
+SELECT series_code, obs_date, value, landed_at AS candidate_at, 0 AS source_rank, batch_id AS source_id,
+       line_no AS source_pos, 'landing' AS origin FROM ({VALID_OBSERVATIONS_SQL}) r
+UNION ALL
+SELECT series_code, obs_date, value, requested_at, 1, response_id, position, 'api' FROM ({VALID_API_RECORDS_SQL}) a
+"""
+
+_CURRENT_CANDIDATES_SQL = f"""
+SELECT * FROM ({_CANDIDATES_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY series_code, obs_date
+                           ORDER BY candidate_at DESC, source_rank DESC, source_id DESC, source_pos DESC) = 1
+"""
+
+FULL_REFRESH_SQL = f"""
+SELECT series_code, CAST(year(obs_date) AS INTEGER) AS ano,
+       {exact_mean_sql('value')} AS media_valor, count(value) AS n_obs
+FROM ({_CURRENT_CANDIDATES_SQL}) c
+GROUP BY ALL
+"""
+
+SILVER_UPSERT_SQL = f"""
+SELECT series_code, obs_date, value, candidate_at AS updated_at, origin FROM ({_CURRENT_CANDIDATES_SQL}) c
+"""

@@ -17,7 +17,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from obsflow.plans.common_sql import ACCEPTED_RECORDS_SQL, RESPONSE_OUTCOMES_SQL, exact_mean_sql
+from obsflow.plans.common_sql import (
+    CURRENT_API_VALUES_SQL,
+    RESPONSE_OUTCOMES_SQL,
+    VALID_API_RECORDS_SQL,
+    exact_mean_sql,
+)
 from obsflow.session import run_folder
 from obsflow.sources.api import accepted_records, valid_typed_records, with_outcome
 from obsflow.streaming import state
@@ -246,21 +251,8 @@ def revision_alert_stream_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) for the final results ------------------------------
 
-_VALID_API_RECORDS_SQL = f"""
-SELECT * FROM (
-  SELECT response_id, position, series_code, requested_at,
-         CASE WHEN regexp_full_match(data, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr(data, 7, 4) <> '0000'
-              THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS obs_date,
-         CASE WHEN regexp_full_match(valor, '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\\s*')
-              THEN TRY_CAST(trim(valor) AS DOUBLE) END AS value
-  FROM ({ACCEPTED_RECORDS_SQL}) r) t
-WHERE obs_date IS NOT NULL AND value IS NOT NULL AND isfinite(value)
-"""
-
-CURRENT_API_VALUES_SQL = f"""
-SELECT series_code, obs_date, value, requested_at AS updated_at FROM ({_VALID_API_RECORDS_SQL}) v
-QUALIFY row_number() OVER (PARTITION BY series_code, obs_date
-                           ORDER BY requested_at DESC, response_id DESC, position DESC) = 1
+CURRENT_API_VALUES_STREAM_SQL = f"""
+SELECT series_code, obs_date, value, updated_at FROM ({CURRENT_API_VALUES_SQL}) c
 """
 
 YEARLY_MEAN_OF_API_VALUES_SQL = f"""
@@ -283,7 +275,7 @@ REVISION_ALERTS_SQL = f"""
 SELECT series_code, obs_date, prev AS old_value, value AS new_value, response_id, position, requested_at
 FROM (SELECT *, lag(value) OVER (PARTITION BY series_code, obs_date
                                  ORDER BY requested_at, response_id, position) AS prev
-      FROM ({_VALID_API_RECORDS_SQL}) v) s
+      FROM ({VALID_API_RECORDS_SQL}) v) s
 WHERE prev IS NOT NULL AND prev <> value
 """
 

@@ -66,7 +66,7 @@ def test_current_values_stream(spark, data_dir, tmp_path, reverse):
     sink = _run_in_two_starts(spark, tmp_path, f"{folder}/api_responses.parquet", "requested_at",
                               streams.current_values_stream, reverse)
     got = streams.read_current_values(spark, sink).select("series_code", "obs_date", "value", "updated_at")
-    _, expected = duckdb_rows(folder, streams.CURRENT_API_VALUES_SQL)
+    _, expected = duckdb_rows(folder, streams.CURRENT_API_VALUES_STREAM_SQL)
     assert_same_rows(rows_of(got), expected)
 
 
