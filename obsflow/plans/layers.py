@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from obsflow.operators import aggregates, current
 from obsflow.operators.catalog import clean_catalog
+from obsflow.operators.profile import observe_profile
 from obsflow.operators.requests import response_rejects
-from obsflow.operators.silver import silver, type_observations, valid_rows
+from obsflow.operators.silver import silver, valid_rows
 from obsflow.plans.common_sql import (
     ACCEPTED_RECORDS_SQL,
     CURRENT_OBSERVATIONS_SQL,
@@ -86,6 +87,10 @@ class Layout:
     def silver(self) -> str:
         return f"{self.root}/silver/observations"
 
+    @property
+    def silver_profile(self) -> str:
+        return f"{self.root}/silver/observations_profile"
+
     @property
     def api_silver(self) -> str:
         return f"{self.root}/silver/api_records"
@@ -133,8 +138,14 @@ def bronze(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:
 
 
 def silver_job(spark: SparkSession, bronze_rows: DataFrame, layout: Layout) -> DataFrame:
-    """Silver: Bronze rows with typed date and value; unparsable text becomes null."""
-    write_table(silver(bronze_rows), layout.silver, layout.fmt)
+    """Silver: Bronze rows with typed date and value; unparsable text becomes null.
+
+    The write also records the table's profile (row count, null counts and
+    extremes), computed while writing, as a one-row table beside it.
+    """
+    observed, observation = observe_profile(silver(bronze_rows))
+    write_table(observed, layout.silver, layout.fmt)
+    write_table(spark.createDataFrame([observation.get]), layout.silver_profile, layout.fmt)
     return read_table(spark, layout.silver, layout.fmt)
 
 
@@ -152,19 +163,19 @@ def serve(spark: SparkSession, gold: DataFrame, layout: Layout, preview_rows: in
     return jdbc.read_jdbc(spark, layout.jdbc_url, layout.serving_table)
 
 
-def refresh_current(landed_rows: DataFrame, api_records: DataFrame) -> DataFrame:
-    """Current values over landed rows and API records together.
+def refresh_current(silver_rows: DataFrame, api_silver_rows: DataFrame) -> DataFrame:
+    """Current values over typed landed rows and typed API records together.
 
     The latest time wins (landed_at for rows, requested_at for records); on
     equal times a record beats a row, then the greater response or batch id,
     then the greater position or line number.
     """
-    rows = valid_rows(type_observations(landed_rows)).select(
+    rows = valid_rows(silver_rows).select(
         "series_code", "obs_date", "value",
         F.col("landed_at").alias("at"), F.lit(0).alias("source_rank"),
         F.col("batch_id").alias("source_id"), F.col("line_no").alias("source_pos"),
     )
-    records = valid_rows(typed_records(api_records)).select(
+    records = valid_rows(api_silver_rows).select(
         "series_code", "obs_date", "value",
         F.col("requested_at").alias("at"), F.lit(1).alias("source_rank"),
         F.col("response_id").alias("source_id"), F.col("position").alias("source_pos"),
@@ -177,14 +188,27 @@ def refresh_current(landed_rows: DataFrame, api_records: DataFrame) -> DataFrame
     )
 
 
+def api_silver_job(spark: SparkSession, records: DataFrame, layout: Layout) -> DataFrame:
+    """API Silver: every landed API record with typed date and value."""
+    typed = typed_records(records).select(
+        "response_id", "position", "series_code", "requested_at", "obs_date", "value"
+    )
+    write_table(typed, layout.api_silver, layout.fmt)
+    return read_table(spark, layout.api_silver, layout.fmt)
+
+
 def full_refresh_job(spark: SparkSession, responses: DataFrame, raw: DataFrame, layout: Layout) -> DataFrame:
-    """Land responses beside earlier landings, rebuild Bronze, Silver and Gold, serve Gold."""
+    """Land responses beside earlier landings, rebuild Bronze, Silver and Gold, serve Gold.
+
+    Gold is computed from the Silver tables just written, so every row is
+    typed once per run.
+    """
     landed_records = ingest(spark, responses, layout)
     write_table(response_rejects(responses), layout.rejects, layout.fmt)
     bronze_rows = bronze(spark, raw, layout)
-    silver_job(spark, bronze_rows, layout)
-    write_table(typed_records(landed_records), layout.api_silver, layout.fmt)
-    gold = gold_job(spark, refresh_current(bronze_rows, landed_records), layout)
+    silver_rows = silver_job(spark, bronze_rows, layout)
+    api_rows = api_silver_job(spark, landed_records, layout)
+    gold = gold_job(spark, refresh_current(silver_rows, api_rows), layout)
     serve(spark, gold, layout)
     return gold
 
@@ -297,12 +321,7 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def api_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed API record with typed date and value, written as the API Silver table."""
     layout = Layout.fresh(spark, "api_silver")
-    records = typed_records(accepted_records(read_input(spark, folder, "api_responses")))
-    write_table(
-        records.select("response_id", "position", "series_code", "requested_at", "obs_date", "value"),
-        layout.api_silver, layout.fmt,
-    )
-    return read_table(spark, layout.api_silver, layout.fmt)
+    return api_silver_job(spark, accepted_records(read_input(spark, folder, "api_responses")), layout)
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

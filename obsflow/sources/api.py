@@ -7,7 +7,7 @@ complete JSON array of objects.  A response landed twice repeats its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.json_records import decode_records
@@ -72,3 +72,20 @@ def typed_records(records: DataFrame) -> DataFrame:
 def valid_typed_records(records: DataFrame) -> DataFrame:
     typed = typed_records(records)
     return typed.where(is_valid_observation("obs_date", "value"))
+
+
+def records_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records of landed response files, one JSON body per file.
+
+    Columns: file (its path), position, data, valor.  A file that is not a
+    JSON array of objects gives no rows.
+    """
+    bodies = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), decode_records("value").alias("records")
+    )
+    return bodies.select("file", F.posexplode("records").alias("_pos", "_rec")).select(
+        "file",
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        F.col("_rec.data").alias("data"),
+        F.col("_rec.valor").alias("valor"),
+    )

@@ -86,10 +86,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    infer_schema: bool = False,
 ) -> DataFrame:
-    """Read a CSV folder; with no schema every column is text (no inference pass)."""
+    """Read a CSV folder.
+
+    With a schema, columns are read as that schema.  Without one, every
+    column is text, unless ``infer_schema`` asks Spark to infer types, which
+    costs an extra pass over the files and rewrites value text.
+    """
     reader = spark.read.options(**CSV_OPTIONS)
+    if schema is None and infer_schema:
+        return reader.option("inferSchema", "true").csv(path)
     if schema is None:
         header = reader.csv(path).schema
         schema = T.StructType([T.StructField(f.name, T.StringType()) for f in header])

@@ -108,8 +108,42 @@ def test_full_refresh_writes_every_layer(spark, data_dir):
     raw = read_input(spark, folder, "raw_observations")
     assert read_table(spark, layout.bronze).count() == raw.count()
     assert read_table(spark, layout.silver).count() == raw.count()
+    assert read_table(spark, layout.silver_profile).first()["row_count"] == raw.count()
     assert read_table(spark, layout.rejects).count() > 0
     landed = read_csv(spark, layout.landing, layers.RECORD_SCHEMA)
     assert jdbc.read_jdbc(spark, layout.jdbc_url, layout.raw_table).count() == landed.count()
     served = jdbc.read_jdbc(spark, layout.jdbc_url, layout.serving_table)
     assert rows_of(served) == rows_of(gold)
+
+
+def test_csv_schema_inference_is_opt_in(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    write_csv(spark.createDataFrame([(1, "0.5"), (2, "1.5")], "k long, v string"), path)
+    inferred = read_csv(spark, path, infer_schema=True)
+    assert dict(inferred.dtypes) == {"k": "int", "v": "double"}
+
+
+def test_records_from_response_files(spark, tmp_path):
+    from obsflow.sources.api import records_from_files
+
+    # Made-up landed bodies: one good array, one error object.
+    (tmp_path / "a.json").write_text('[{"data": "01/02/2024", "valor": 1.50}, {"data": "02/02/2024", "valor": "2"}]')
+    (tmp_path / "b.json").write_text('{"error": "unknown series"}')
+    rows = sorted((r.position, r.data, r.valor) for r in records_from_files(spark, str(tmp_path)).collect())
+    assert rows == [(1, "01/02/2024", "1.50"), (2, "02/02/2024", "2")]
+
+
+def test_profile_is_observed_during_write(spark, tmp_path):
+    import datetime as dt
+
+    from obsflow.operators.profile import observe_profile
+
+    silver = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 1), 1.0), (1, None, float("nan")), (2, dt.date(2021, 1, 1), None)],
+        "series_code long, obs_date date, value double",
+    )
+    observed, observation = observe_profile(silver)
+    write_table(observed, str(tmp_path / "silver"))
+    got = observation.get
+    assert got["row_count"] == 3 and got["date_nulls"] == 1 and got["value_nulls"] == 1
+    assert got["value_min"] == got["value_max"] == 1.0
