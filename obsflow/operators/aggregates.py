@@ -158,3 +158,24 @@ def approx_quantiles(
         F.count("value").alias("n_obs"),
         F.percentile_approx("value", list(quantiles), accuracy).alias("_q"),
     ).select("series_code", "n_obs", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def compound_rates(current: DataFrame, grain: str = "month") -> DataFrame:
+    """Accumulated rate per series and period of a series of per-period percent rates.
+
+    For daily rates r (in percent) the period's accumulated rate is
+    100 * (prod(1 + r / 100) - 1).  The product is taken as the exponential
+    of a sum of logarithms, so it is an ordinary partial aggregation.  A rate
+    of -100% or below makes the period's result null.
+    """
+    growth = F.when(F.col("value") > -100, F.log1p(F.col("value") / 100))
+    return current.groupBy("series_code", period_start("obs_date", grain).alias("period_start")).agg(
+        F.count("value").alias("n_obs"),
+        F.sum(growth).alias("_log_growth"),
+        F.count(growth).alias("_n_growth"),
+    ).select(
+        "series_code",
+        "period_start",
+        "n_obs",
+        F.when(F.col("_n_growth") == F.col("n_obs"), 100 * F.expm1(F.col("_log_growth"))).alias("compound_rate_pct"),
+    )

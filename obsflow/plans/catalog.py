@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.operators import aggregates, catalog, current, reconcile
+from obsflow.functions import text as catalog_ops
 from obsflow.plans.common_sql import (
     CURRENT_API_VALUES_SQL,
     CURRENT_OBSERVATIONS_SQL,
@@ -143,3 +145,27 @@ FROM ({CURRENT_OBSERVATIONS_SQL}) l
 JOIN ({CURRENT_API_VALUES_SQL}) a ON l.series_code = a.series_code AND l.obs_date = a.obs_date
 WHERE l.value <> a.value
 """
+
+
+# Catalog unit of series whose values are daily rates in percent.
+DAILY_RATE_UNIT = "% a.d."
+
+
+def compound_monthly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Accumulated monthly rate of every daily-rate series (catalog unit '% a.d.', periodicity D)."""
+    rates = read_input(spark, folder, CATALOG).where(
+        (F.col("unit") == DAILY_RATE_UNIT) & (catalog_ops.normalize_periodicity("periodicity") == "D")
+    ).select("series_code")
+    daily = current_input(spark, folder).join(rates, "series_code", "left_semi")
+    return aggregates.compound_rates(daily, "month")
+
+
+COMPOUND_MONTHLY_RATE_SQL = f"""
+SELECT o.series_code, CAST(date_trunc('month', o.obs_date) AS DATE) AS period_start, count(*) AS n_obs,
+       CASE WHEN count(*) FILTER (WHERE o.value > -100) = count(*)
+            THEN 100 * (exp(sum(ln(1 + o.value / 100)) FILTER (WHERE o.value > -100)) - 1) END AS compound_rate_pct
+FROM ({CURRENT_OBSERVATIONS_SQL}) o
+WHERE o.series_code IN (SELECT series_code FROM series_catalog
+                        WHERE unit = '% a.d.' AND {normalized_periodicity_sql('periodicity')} = 'D')
+GROUP BY ALL
+"""

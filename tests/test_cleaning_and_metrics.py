@@ -147,3 +147,16 @@ def test_mean_does_not_depend_on_partitioning(spark):
     one = {r.k: r.m for r in df.repartition(1).groupBy("k").agg(aggregates.exact_mean("v").alias("m")).collect()}
     many = {r.k: r.m for r in df.repartition(13).groupBy("k").agg(aggregates.exact_mean("v").alias("m")).collect()}
     assert one == many
+
+
+def test_compound_rates_match_the_product(spark):
+    import math
+
+    days = [D(2024, 1, d) for d in (2, 3, 4, 5, 8, 9)] + [D(2024, 2, 1), D(2024, 2, 2)]
+    rates = [0.05, 0.0502, 0.049, 0.0, -0.01, 0.05, 1.5, -100.0]
+    rows = [(1, d, r) for d, r in zip(days, rates)]
+    df = spark.createDataFrame(rows, "series_code long, obs_date date, value double")
+    got = {r.period_start: r.compound_rate_pct for r in aggregates.compound_rates(df).collect()}
+    expected = 100 * (math.prod(1 + r / 100 for r in rates[:6]) - 1)
+    assert got[D(2024, 1, 1)] == pytest.approx(expected, rel=1e-12)
+    assert got[D(2024, 2, 1)] is None
