@@ -47,6 +47,25 @@ def fetch_series(
     return fetch_payloads(plan, transport, timeout, parallelism, fail_on_error=True)
 
 
+def refetch_pending(
+    responses: DataFrame,
+    transport: Transport | None = None,
+    parallelism: int | None = None,
+    timeout: float = 30.0,
+) -> DataFrame:
+    """Fetch again only the requests that never got an accepted response.
+
+    The pending requests come from the landed responses, so a restarted
+    ingest does not repeat requests that already landed.  Returns one payload
+    row per pending request, with its status, for landing like any response.
+    """
+    pending = requests.pending_requests(responses).select("series_code", "date_from", "date_to")
+    plan = pending.withColumn(
+        "url", requests.request_url("series_code", F.col("date_from"), F.col("date_to"))
+    )
+    return fetch_payloads(plan, transport, timeout, parallelism, fail_on_error=False)
+
+
 def _landed_rounds(spark: SparkSession, landing: str) -> tuple[DataFrame | None, int]:
     """The landing table of earlier rounds, if any, and the last round number in it."""
     try:

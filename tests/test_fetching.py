@@ -104,3 +104,30 @@ def test_backfill_resumes_after_a_stop(spark, tmp_path):
     resumed = backfill(spark, catalog, landing, "2026-12-31", transport=_flaky, days=729, chunk=365, max_rounds=3)
     got = {(r.series_code, r.chunk_no): (r.attempts, r.landed) for r in resumed.collect()}
     assert got[(1, 0)] == (1, True) and got[(2, 1)] == (3, True) and got[(3, 0)] == (3, False)
+
+
+def test_refetch_pending_asks_only_for_unanswered_requests(spark):
+    import datetime as dt
+
+    from obsflow.plans.fetching import refetch_pending
+
+    t = dt.datetime(2026, 1, 1, 8)
+    # Made-up landed responses: series 11 failed then succeeded, series 12 only failed.
+    responses = spark.createDataFrame(
+        [
+            (1, 11, t, 1, "u", "01/01/2026", "02/01/2026", 500, "<html/>"),
+            (2, 11, t, 2, "u", "01/01/2026", "02/01/2026", 200, "[]"),
+            (3, 12, t, 1, "u", "01/01/2026", "02/01/2026", None, None),
+        ],
+        "response_id long, series_code long, requested_at timestamp, attempt int, url string, "
+        "date_from string, date_to string, http_status int, body string",
+    )
+    asked = []
+
+    def record(url, timeout, attempt):
+        asked.append(url)
+        return 200, "[]"
+
+    rows = refetch_pending(responses, transport=record).collect()
+    assert [r.series_code for r in rows] == [12]
+    assert rows[0].url.endswith("/serie/12/dados?formato=json&dataInicial=01/01/2026&dataFinal=02/01/2026")
