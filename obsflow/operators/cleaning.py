@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.parse import is_valid_observation
@@ -53,19 +53,20 @@ def rejected_rows(
     """Every rejected row with its ``reason``, first match of bad_date, bad_value, conflict.
 
     A valid row is a conflict when the valid rows of its key and date carry
-    more than one value; invalid rows never cause a conflict.
+    more than one value; invalid rows never cause a conflict.  Conflicting
+    keys are found by an aggregation and matched back by a semi-join, which
+    the planner can broadcast or split when one key holds many rows.
     """
     classified = with_reject_reason(typed, date, value)
     invalid = classified.where(F.col("reason").isNotNull())
-    per_key = Window.partitionBy(*keys, date)
     valid = classified.where(F.col("reason").isNull())
-    conflicts = (
-        valid.withColumn("_lo", F.min(value).over(per_key))
-        .withColumn("_hi", F.max(value).over(per_key))
+    conflict_keys = (
+        valid.groupBy(*keys, date)
+        .agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
         .where(F.col("_lo") != F.col("_hi"))
-        .drop("_lo", "_hi")
-        .withColumn("reason", F.lit(CONFLICT))
+        .select(*keys, date)
     )
+    conflicts = valid.join(conflict_keys, [*keys, date], "left_semi").withColumn("reason", F.lit(CONFLICT))
     return invalid.unionByName(conflicts)
 
 

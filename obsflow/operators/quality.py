@@ -65,8 +65,8 @@ def landing_volume_daily(typed: DataFrame) -> DataFrame:
 
 def top_series_by_rows(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` series with most landed rows (ties to the smaller code) and their share."""
-    total = raw.select(F.count(F.lit(1))).scalar()
     counts = raw.groupBy("series_code").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = counts.select(F.sum("n_rows")).scalar()
     top = counts.orderBy(F.desc("n_rows"), F.asc("series_code")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("series_code")))
     return top.select(

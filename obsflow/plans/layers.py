@@ -149,10 +149,17 @@ def silver_job(spark: SparkSession, bronze_rows: DataFrame, layout: Layout) -> D
     return read_table(spark, layout.silver, layout.fmt)
 
 
-def gold_job(spark: SparkSession, current_values: DataFrame, layout: Layout) -> DataFrame:
-    """Gold: yearly means of current values, written as one file."""
-    gold = aggregates.yearly_means(current_values).select(*GOLD_COLUMNS)
-    write_table(gold, layout.gold, layout.fmt, num_files=1)
+def gold_job(
+    spark: SparkSession, current_values: DataFrame, layout: Layout, rows_per_file: int = 5_000_000
+) -> DataFrame:
+    """Gold: yearly means of current values, written as one file while it holds few rows.
+
+    Gold is checkpointed and counted first, and gets one file per
+    ``rows_per_file`` rows, so a large Gold is never funnelled through one task.
+    """
+    gold = aggregates.yearly_means(current_values).select(*GOLD_COLUMNS).checkpoint(eager=True)
+    files = max(1, -(-gold.count() // rows_per_file))
+    write_table(gold, layout.gold, layout.fmt, num_files=files)
     return read_table(spark, layout.gold, layout.fmt)
 
 

@@ -109,6 +109,7 @@ def test_full_refresh_writes_every_layer(spark, data_dir):
     assert read_table(spark, layout.bronze).count() == raw.count()
     assert read_table(spark, layout.silver).count() == raw.count()
     assert read_table(spark, layout.silver_profile).first()["row_count"] == raw.count()
+    assert read_table(spark, layout.gold).select("_metadata.file_path").distinct().count() == 1
     assert read_table(spark, layout.rejects).count() > 0
     landed = read_csv(spark, layout.landing, layers.RECORD_SCHEMA)
     assert jdbc.read_jdbc(spark, layout.jdbc_url, layout.raw_table).count() == landed.count()
