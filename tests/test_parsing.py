@@ -75,7 +75,7 @@ def test_periodicity_and_names(spark):
     assert [r[0] for r in df.select(normalize_periodicity("p")).collect()] == [
         "D", "D", "M", "D", "D", "M", "M", None, None,
     ]
-    decomposed = "Índice  de preços ".replace("Í", "Í").replace("ç", "ç")
+    decomposed = unicodedata.normalize("NFD", "\u00cdndice  de pre\u00e7os ")
     names = spark.createDataFrame([(decomposed,), ("  a \t b  ",)], "n string")
     assert [r[0] for r in names.select(clean_name("n")).collect()] == ["Índice de preços", "a b"]
 

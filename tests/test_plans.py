@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from obsflow.plans import catalog, layers, observations
+from obsflow.plans import catalog, observations
 
 
 def _plan(df) -> str:
