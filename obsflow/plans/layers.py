@@ -224,30 +224,36 @@ def upsert_silver(spark: SparkSession, records: DataFrame, layout: Layout) -> Da
     """Merge valid typed API records into the current Silver table by (series_code, obs_date).
 
     The newest ``updated_at`` wins; on equal times an API record beats a
-    landing, then the greater source id, then the greater position.
+    landing, then the greater source id, then the greater position.  Only
+    the observation years the records touch are rewritten.
     """
     updates = valid_rows(typed_records(records)).select(
         "series_code", "obs_date", "value",
         F.col("requested_at").alias("updated_at"), F.lit("api").alias("origin"),
         F.lit(1).alias("source_rank"), F.col("response_id").alias("source_id"),
-        F.col("position").alias("source_pos"),
+        F.col("position").alias("source_pos"), F.year("obs_date").alias("obs_year"),
     )
     merge_latest(
         spark, layout.current, updates, current.KEY,
         ("updated_at", "source_rank", "source_id", "source_pos"), layout.fmt,
+        partition_by=("obs_year",),
     )
     return read_table(spark, layout.current, layout.fmt)
 
 
 def start_current_silver(spark: SparkSession, raw: DataFrame, layout: Layout) -> None:
-    """Write the current Silver table from landed rows, tagged with origin 'landing'."""
+    """Write the current Silver table from landed rows, tagged with origin 'landing'.
+
+    The table is partitioned by observation year, so that an upsert of recent
+    values rewrites only the recent years.
+    """
     start = current.current_from_raw(raw).select(
         "series_code", "obs_date", "value",
         F.col("landed_at").alias("updated_at"), F.lit("landing").alias("origin"),
         F.lit(0).alias("source_rank"), F.col("batch_id").alias("source_id"),
-        F.col("line_no").alias("source_pos"),
+        F.col("line_no").alias("source_pos"), F.year("obs_date").alias("obs_year"),
     )
-    write_table(start, layout.current, layout.fmt)
+    write_table(start, layout.current, layout.fmt, partition_by=("obs_year",))
 
 
 # --- queries over an input folder -------------------------------------------

@@ -113,24 +113,45 @@ def merge_latest(
     keys: tuple[str, ...],
     order: tuple[str, ...],
     fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
 ) -> None:
     """Upsert ``updates`` into the table at ``path``: per key the greatest ``order`` tuple wins.
 
-    Merging the same updates again leaves the table unchanged.  The merged
-    rows are checkpointed to the session's checkpoint folder before the
-    table is replaced, so the write never reads the files it overwrites.
+    Merging the same updates again leaves the table unchanged.  With
+    ``partition_by`` (columns of both the table and the updates, and part of
+    every key's identity) only the partitions the updates touch are read,
+    merged and replaced; the rest of the table is left as it is.  The merged
+    rows are checkpointed to the session's checkpoint folder before they are
+    written, so the write never reads the files it replaces.
     """
     from pyspark.sql import functions as F
 
     current = read_table(spark, path, fmt)
     columns = current.columns
+    if partition_by:
+        # The updates are used twice (to find the touched partitions and to
+        # merge), so they are computed once and kept in the checkpoint folder.
+        updates = updates.select(*columns).checkpoint(eager=True)
+        touched = updates.select(*partition_by).distinct()
+        current = current.join(touched, list(partition_by), "left_semi")
     carry = [c for c in columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry]))
     merged = (
-        current.unionByName(updates.select(*columns))
+        current.select(*columns)
+        .unionByName(updates.select(*columns))
         .groupBy(*keys)
         .agg(best.alias("_best"))
         .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *carry)])
         .select(*columns)
+        .checkpoint(eager=True)
+    )
+    if not partition_by:
+        write_table(merged, path, fmt)
+        return
+    (
+        merged.write.format(fmt)
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy(*partition_by)
+        .save(path)
     )
-    write_table(merged.checkpoint(eager=True), path, fmt)

@@ -148,3 +148,16 @@ def test_profile_is_observed_during_write(spark, tmp_path):
     got = observation.get
     assert got["row_count"] == 3 and got["date_nulls"] == 1 and got["value_nulls"] == 1
     assert got["value_min"] == got["value_max"] == 1.0
+
+
+def test_merge_latest_rewrites_only_touched_partitions(spark, tmp_path):
+    path = str(tmp_path / "current")
+    schema = "k long, at long, v double, part int"
+    write_table(spark.createDataFrame([(1, 5, 1.0, 2020), (2, 5, 2.0, 2021)], schema), path, partition_by=("part",))
+    untouched = sorted(p.name for p in (tmp_path / "current" / "part=2020").iterdir())
+    updates = spark.createDataFrame([(2, 6, 20.0, 2021), (3, 1, 30.0, 2022)], schema)
+    merge_latest(spark, path, updates, ("k",), ("at",), partition_by=("part",))
+    merge_latest(spark, path, updates, ("k",), ("at",), partition_by=("part",))
+    assert sorted(p.name for p in (tmp_path / "current" / "part=2020").iterdir()) == untouched
+    got = rows_of(read_table(spark, path).select("k", "at", "v", "part"))
+    assert got == [(1, 5, 1.0, 2020), (2, 6, 20.0, 2021), (3, 1, 30.0, 2022)]
