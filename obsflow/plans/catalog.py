@@ -151,17 +151,27 @@ WHERE l.value <> a.value
 DAILY_RATE_UNIT = "% a.d."
 
 
-def compound_monthly_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Accumulated monthly rate of every daily-rate series (catalog unit '% a.d.', periodicity D)."""
+def _daily_rate_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Current values of the daily-rate series (catalog unit '% a.d.', periodicity D)."""
     rates = read_input(spark, folder, CATALOG).where(
         (F.col("unit") == DAILY_RATE_UNIT) & (catalog_ops.normalize_periodicity("periodicity") == "D")
     ).select("series_code")
-    daily = current_input(spark, folder).join(rates, "series_code", "left_semi")
-    return aggregates.compound_rates(daily, "month")
+    return current_input(spark, folder).join(rates, "series_code", "left_semi")
+
+
+def compound_monthly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Accumulated monthly rate of every daily-rate series (catalog unit '% a.d.', periodicity D)."""
+    return aggregates.compound_rates(_daily_rate_values(spark, folder), "month")
+
+
+def compound_yearly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Accumulated rate per calendar year of every daily-rate series."""
+    return aggregates.compound_rates(_daily_rate_values(spark, folder), "year")
 
 
-COMPOUND_MONTHLY_RATE_SQL = f"""
-SELECT o.series_code, CAST(date_trunc('month', o.obs_date) AS DATE) AS period_start, count(*) AS n_obs,
+def _compound_rate_sql(grain: str) -> str:
+    return f"""
+SELECT o.series_code, CAST(date_trunc('{grain}', o.obs_date) AS DATE) AS period_start, count(*) AS n_obs,
        CASE WHEN count(*) FILTER (WHERE o.value > -100) = count(*)
             THEN 100 * (exp(sum(ln(1 + o.value / 100)) FILTER (WHERE o.value > -100)) - 1) END AS compound_rate_pct
 FROM ({CURRENT_OBSERVATIONS_SQL}) o
@@ -169,3 +179,7 @@ WHERE o.series_code IN (SELECT series_code FROM series_catalog
                         WHERE unit = '% a.d.' AND {normalized_periodicity_sql('periodicity')} = 'D')
 GROUP BY ALL
 """
+
+
+COMPOUND_MONTHLY_RATE_SQL = _compound_rate_sql("month")
+COMPOUND_YEARLY_RATE_SQL = _compound_rate_sql("year")
