@@ -41,3 +41,18 @@ def read_latest(
     return changes.groupBy(*keys).agg(latest.alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in others]
     ).select(*schema.fieldNames())
+
+
+def compact_changes(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, target: str
+) -> DataFrame:
+    """Write the latest row per key of a change log as a plain table at ``target``.
+
+    Readers of a long-running stream can then read one row per key instead of
+    resolving every epoch.  ``target`` must differ from ``path``; the change
+    log itself is left as it is.
+    """
+    from obsflow.sources.tables import read_table, write_table
+
+    write_table(read_latest(spark, path, keys, schema), target)
+    return read_table(spark, target)

@@ -124,3 +124,15 @@ def test_revision_alerts_late_record_cancels_alert(spark, tmp_path):
     late = pd.DataFrame({"obs_date": [day], "requested_at": [t[1]], "response_id": [2], "position": [1], "value": [2.0]})
     out2 = pd.concat(list(state.update_revision_alerts((7, 2025), iter([late]), s)))
     assert sorted(zip(out2.response_id, out2.is_alert)) == [(2, True), (3, False)]
+
+
+def test_compacted_change_log_equals_latest_rows(spark, data_dir, tmp_path):
+    from obsflow.streaming.sinks import compact_changes
+
+    folder = f"{data_dir}/odd"
+    sink = _run_in_two_starts(spark, tmp_path, f"{folder}/api_responses.parquet", "requested_at",
+                              streams.current_values_stream)
+    latest = rows_of(streams.read_current_values(spark, sink))
+    compacted = compact_changes(spark, sink, ("series_code", "obs_date"), streams.CURRENT_VALUES,
+                                str(tmp_path / "compacted"))
+    assert rows_of(compacted.select(*streams.CURRENT_VALUES.fieldNames())) == latest
