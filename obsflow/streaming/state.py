@@ -178,7 +178,7 @@ def update_revision_alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -
                 "position": pd.array([c[1] for c in changes], dtype="int32"),
                 "series_code": [key[0]] * len(changes),
                 "obs_date": [c[2] for c in changes],
-                "old_value": [c[3] if a else None for c, a in zip(changes, alert)],
+                "old_value": pd.array([c[3] if a else None for c, a in zip(changes, alert)], dtype="Float64"),
                 "new_value": [c[4] for c in changes],
                 "requested_at": [c[5] for c in changes],
                 "is_alert": alert,
