@@ -161,3 +161,30 @@ def test_merge_latest_rewrites_only_touched_partitions(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "current" / "part=2020").iterdir()) == untouched
     got = rows_of(read_table(spark, path).select("k", "at", "v", "part"))
     assert got == [(1, 5, 1.0, 2020), (2, 6, 20.0, 2021), (3, 1, 30.0, 2022)]
+
+
+def test_ingest_keeps_number_text_in_csv_and_database(spark):
+    t = dt.datetime(2026, 3, 1, 8, 0, 0, 250000)
+    # Made-up landed responses: numbers as written, a copy, an error object and a timeout.
+    responses = spark.createDataFrame(
+        [
+            (7, 11, t, 1, "u", "01/02/2024", "03/02/2024", 200,
+             '[{"data":"01/02/2024","valor":5.253100e-02},{"data":"02/02/2024","valor":-0},{"data":"03/02/2024"}]'),
+            (7, 11, t, 1, "u", "01/02/2024", "03/02/2024", 200,
+             '[{"data":"01/02/2024","valor":5.253100e-02},{"data":"02/02/2024","valor":-0},{"data":"03/02/2024"}]'),
+            (8, 12, t, 1, "u", "01/02/2024", "03/02/2024", 200, '{"error": "x"}'),
+            (9, 13, t, 1, "u", "01/02/2024", "03/02/2024", None, None),
+        ],
+        "response_id long, series_code long, requested_at timestamp, attempt int, url string, "
+        "date_from string, date_to string, http_status int, body string",
+    )
+    layout = layers.Layout.fresh(spark, "ingest_test")
+    landed = layers.ingest(spark, responses, layout)
+    expected = [
+        (7, 11, t, 1, "01/02/2024", "5.253100e-02"),
+        (7, 11, t, 2, "02/02/2024", "-0"),
+        (7, 11, t, 3, "03/02/2024", None),
+    ]
+    assert rows_of(landed) == expected
+    copied = jdbc.read_jdbc(spark, layout.jdbc_url, layout.raw_table)
+    assert rows_of(copied.select(*layers.RECORD_SCHEMA.fieldNames())) == expected
