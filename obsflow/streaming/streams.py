@@ -64,11 +64,11 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
     Files are taken oldest first, ``max_files_per_trigger`` at a time.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema).option("latestFirst", "false")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.parquet(path).inputFiles()
+    files = table.inputFiles()
     target = path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
         folder, name = posixpath.split(target)
