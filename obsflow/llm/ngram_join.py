@@ -17,12 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm import text_batches as tb
 from obsflow.llm.components import connected_components
-from obsflow.llm.set_links import similar, stars
+from obsflow.llm.set_links import similar
 from obsflow.llm.tables import KeyFilter, written
 
 #: Shingles known as frequent, which the first order puts last: 8 MB at most.
@@ -83,8 +83,8 @@ def share_prefixes(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 def _uses(documents: DataFrame, percent: int, size: int, shared: KeyFilter | None) -> DataFrame:
     """How many documents use a shingle, where more than a few do.
 
-    Without ``shared`` only the prefixes by fingerprint are counted, else all
-    shingles of the documents that may have one of ``shared`` there.
+    Only prefixes by fingerprint are counted.  With ``shared``, a document
+    that may have a quarter of its prefix there has all its shingles counted.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +93,8 @@ def _uses(documents: DataFrame, percent: int, size: int, shared: KeyFilter | Non
             counted = [np.empty(0, np.uint64)]
             for s in _sets(batch.column(0), size, hasher):
                 head = prefix(s, np.zeros(len(s), np.uint64), prefix_length(len(s), percent))
-                if shared is None:
-                    counted.append(head)
-                elif shared.may_hold(head).any():
-                    counted.append(s)
+                wide = shared is not None and 4 * shared.may_hold(head).sum() >= max(len(head), 1)
+                counted.append(s if wide else head)
             values, uses = np.unique(np.concatenate(counted), return_counts=True)
             yield pa.record_batch([values.view(np.int64), uses.astype(np.int64)], names=["shingle", "uses"])
 
@@ -107,8 +105,6 @@ def _uses(documents: DataFrame, percent: int, size: int, shared: KeyFilter | Non
 def _frequent(documents: DataFrame, percent: int, size: int) -> Frequent:
     """Shingles of many documents, for documents that need them to be told apart.
 
-    A document whose prefix by fingerprint is rare keeps that prefix.  Where it
-    has a widely used shingle, all of the document's shingles are counted.
     Shingles count as frequent from a number of uses that grows with all uses,
     so at most :data:`MAX_FREQUENT` do, whatever the size of the corpus.
     """
@@ -142,6 +138,31 @@ def _signatures(documents: DataFrame, frequent: Frequent, percent: int, size: in
     return documents.mapInArrow(run, f"doc_id {kind}, n long, d1 long, d2 long, rarity long, head array<long>")
 
 
+def _shared_heads(sets: DataFrame) -> DataFrame:
+    """Prefix members that may recur, one row each with its ``rank`` in the prefix.
+
+    ``sets`` has ``id``, ``n``, ``rarity`` and ``head``.  Most members occur in
+    one set only and are left out before anything is shuffled by member.
+    """
+    keys = sets.select(F.explode("head").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    recurring = KeyFilter.of(keys.where("n > 1").select("key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch.column(3)
+            values = np.asarray(heads.flatten())
+            lengths = np.diff(np.asarray(heads.offsets))
+            rows = np.repeat(np.arange(len(heads)), lengths)
+            ranks = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            keep = np.flatnonzero(recurring.may_hold(values))
+            yield pa.record_batch(
+                [*(c.take(pa.array(rows[keep])) for c in batch.columns[:3]), pa.array(ranks[keep]), pa.array(values[keep])],
+                names=["id", "n", "rarity", "rank", "key"],
+            )
+
+    return sets.mapInArrow(run, f"id {sets.dtypes[0][1]}, n long, rarity long, rank long, key long")
+
+
 def _members(documents: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The sets of the documents in ``pairs``, as ``(id, members)``."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -159,6 +180,15 @@ def _members(documents: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     return written(sets, "sets")
 
 
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar, given where their first shared member is.
+
+    The rest of both sets, from that member on, must hold all they need to share.
+    """
+    need = f"({percent} * ({x}.n + {y}.n) + {99 + percent}) div {100 + percent}"
+    return F.expr(f"least({x}.n - {x}.rank, {y}.n - {y}.rank) >= {need}")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Groups of linked documents, as ``(doc_id, n_shingles, component_id)``.
 
@@ -176,12 +206,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     # Documents with equal sets are one class, known by its smallest id.
     digest = ["n", "d1", "d2"]
     classes = signatures.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("id"))
-    heads = written(
-        classes.select("id")
-        .join(signatures.select(F.col("doc_id").alias("id"), "n", "rarity", "head"), "id")
-        .select("id", "n", "rarity", F.posexplode("head").alias("rank", "key")),
-        "heads",
+    sets = classes.select("id").join(
+        signatures.select(F.col("doc_id").alias("id"), "n", "rarity", "head"), "id"
     )
+    heads = written(_shared_heads(written(sets, "classes")), "heads")
 
     def check(x: np.ndarray, y: np.ndarray) -> bool:
         return share_prefixes(x, y, percent)
@@ -190,10 +218,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
         pairs = written(pairs.distinct(), "pairs")
         return written(similar(pairs, _members(documents, pairs, size), percent, check), name)
 
-    # The most typical document that has a member leads the others.  Where the
-    # rest of a set is too small after the member, no pair can start there.
-    starts = heads.where(f"n - rank >= ({2 * percent} * n) div {100 + percent}")
-    first = linked(stars(starts.select("id", "key", F.struct("rarity", "n", "id").alias("rank"))), "links")
+    # The most typical document that has a member leads the others.
+    leader = F.min_by(F.struct("id", "n", "rank"), F.struct("rarity", "n", "id")).alias("x")
+    led = heads.join(heads.groupBy("key").agg(leader), "key").alias("y").where("x.id != y.id")
+    first = linked(led.where(_may_link("x", "y", percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), "links")
 
     groups = connected_components(first)
     placed = heads.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -208,14 +236,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     )
     mixed = placed.join(main, "key")
     x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
-    need = F.expr(f"({percent} * (x.n + y.n) + {99 + percent}) div {100 + percent}")
     rest = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-        # At the first shared member, the rest of both sets must suffice.
-        & (F.least(F.col("x.n") - F.col("x.rank"), F.col("y.n") - F.col("y.rank")) >= need),
+        & _may_link("x", "y", percent),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     groups = connected_components(first.union(linked(rest, "links")))
 
