@@ -94,13 +94,16 @@ def _signed_lines(documents: DataFrame) -> DataFrame:
 def _members(documents: DataFrame, places: DataFrame) -> DataFrame:
     """The shingle sets of lines, each taken from one document: ``places (id, doc_id)``."""
     chosen = KeyFilter.of(places.select(F.xxhash64("doc_id")))
+    needed = KeyFilter.of(places.select(F.col("id").bitwiseXOR(F.xxhash64("doc_id"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = tb.RangeHash()
         for batch in batches:
             batch = batch.filter(pa.array(chosen.may_hold(np.asarray(batch.column(2)))))
+            keys = np.asarray(batch.column(2)).view(np.uint64)
             for rows, _, digests, shingles, cuts in _lines(batch.column(1), hasher):
                 _, once = np.unique(digests + tb.mix(rows.astype(np.uint64)), return_index=True)
+                once = once[needed.may_hold(digests[once] ^ keys[rows[once]])]
                 members = [np.unique(shingles[cuts[i] : cuts[i + 1]]).tobytes() for i in once]
                 yield pa.record_batch(
                     [

@@ -1,6 +1,6 @@
 """Text columns as byte arrays, with words, windows and their fingerprints.
 
-The helpers work on a few megabytes of UTF-8 text at a time, so a task's
+The helpers work on about a megabyte of UTF-8 text at a time, so a task's
 memory follows its longest document, never the size of its partition.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
