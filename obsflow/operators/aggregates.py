@@ -21,15 +21,16 @@ GRAINS = ("week", "month", "quarter", "year")
 
 
 def exact_mean(value: Column | str, over: WindowSpec | None = None) -> Column:
-    """Arithmetic mean of non-null values, summed exactly where they fit a decimal."""
+    """Arithmetic mean of non-null values, summed exactly where a decimal holds them all."""
     v = F.col(value) if isinstance(value, str) else value
     exact = v.try_cast(EXACT_SUM_TYPE)
+    exact = F.when(exact.cast("double") == v, exact)
 
     def agg(expr: Column) -> Column:
         return expr.over(over) if over is not None else expr
 
     n, n_exact, total = agg(F.count(v)), agg(F.count(exact)), agg(F.try_sum(exact))
-    return F.when((n_exact == n) & total.isNotNull(), (total / n).cast("double")).otherwise(
+    return F.when((n_exact == n) & total.isNotNull(), total.cast("double") / n).otherwise(
         agg(F.avg(v))
     )
 
@@ -164,18 +165,9 @@ def compound_rates(current: DataFrame, grain: str = "month") -> DataFrame:
     """Accumulated rate per series and period of a series of per-period percent rates.
 
     For daily rates r (in percent) the period's accumulated rate is
-    100 * (prod(1 + r / 100) - 1).  The product is taken as the exponential
-    of a sum of logarithms, so it is an ordinary partial aggregation.  A rate
-    of -100% or below makes the period's result null.
+    100 * (prod(1 + r / 100) - 1), so a rate of -100% makes it -100.
     """
-    growth = F.when(F.col("value") > -100, F.log1p(F.col("value") / 100))
     return current.groupBy("series_code", period_start("obs_date", grain).alias("period_start")).agg(
         F.count("value").alias("n_obs"),
-        F.sum(growth).alias("_log_growth"),
-        F.count(growth).alias("_n_growth"),
-    ).select(
-        "series_code",
-        "period_start",
-        "n_obs",
-        F.when(F.col("_n_growth") == F.col("n_obs"), 100 * F.expm1(F.col("_log_growth"))).alias("compound_rate_pct"),
+        (100 * (F.product(1 + F.col("value") / 100) - 1)).alias("compound_rate_pct"),
     )

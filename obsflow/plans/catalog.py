@@ -172,8 +172,7 @@ def compound_yearly_rate(spark: SparkSession, folder: str) -> DataFrame:
 def _compound_rate_sql(grain: str) -> str:
     return f"""
 SELECT o.series_code, CAST(date_trunc('{grain}', o.obs_date) AS DATE) AS period_start, count(*) AS n_obs,
-       CASE WHEN count(*) FILTER (WHERE o.value > -100) = count(*)
-            THEN 100 * (exp(sum(ln(1 + o.value / 100)) FILTER (WHERE o.value > -100)) - 1) END AS compound_rate_pct
+       100 * (product(1 + o.value / 100) - 1) AS compound_rate_pct
 FROM ({CURRENT_OBSERVATIONS_SQL}) o
 WHERE o.series_code IN (SELECT series_code FROM series_catalog
                         WHERE unit = '% a.d.' AND {normalized_periodicity_sql('periodicity')} = 'D')

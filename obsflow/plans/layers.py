@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from obsflow.operators import aggregates, current
 from obsflow.operators.catalog import clean_catalog
-from obsflow.operators.profile import observe_profile
+from obsflow.operators.profile import PROFILE_SCHEMA, observe_profile
 from obsflow.operators.requests import response_rejects
 from obsflow.operators.silver import silver, valid_rows
 from obsflow.plans.common_sql import (
@@ -145,21 +145,20 @@ def silver_job(spark: SparkSession, bronze_rows: DataFrame, layout: Layout) -> D
     """
     observed, observation = observe_profile(silver(bronze_rows))
     write_table(observed, layout.silver, layout.fmt)
-    write_table(spark.createDataFrame([observation.get]), layout.silver_profile, layout.fmt)
+    found = observation.get
+    profile = spark.createDataFrame([[found.get(name) for name in PROFILE_SCHEMA.names]], PROFILE_SCHEMA)
+    write_table(profile, layout.silver_profile, layout.fmt)
     return read_table(spark, layout.silver, layout.fmt)
 
 
-def gold_job(
-    spark: SparkSession, current_values: DataFrame, layout: Layout, rows_per_file: int = 5_000_000
-) -> DataFrame:
-    """Gold: yearly means of current values, written as one file while it holds few rows.
+def gold_job(spark: SparkSession, current_values: DataFrame, layout: Layout, num_files: int = 1) -> DataFrame:
+    """Gold: yearly means of current values, written as ``num_files`` files.
 
-    Gold is checkpointed and counted first, and gets one file per
-    ``rows_per_file`` rows, so a large Gold is never funnelled through one task.
+    Means are computed in parallel; only the finished rows, one for each
+    series and year, meet in the writing tasks.
     """
-    gold = aggregates.yearly_means(current_values).select(*GOLD_COLUMNS).checkpoint(eager=True)
-    files = max(1, -(-gold.count() // rows_per_file))
-    write_table(gold, layout.gold, layout.fmt, num_files=files)
+    gold = aggregates.yearly_means(current_values).select(*GOLD_COLUMNS)
+    write_table(gold, layout.gold, layout.fmt, num_files=num_files)
     return read_table(spark, layout.gold, layout.fmt)
 
 

@@ -39,7 +39,7 @@ _LIMIT = Decimal("1e20")
 
 
 def exact_mean(values: list[float]) -> float:
-    """Mean with each value rounded to 18 decimals and summed exactly, as in batch Gold."""
+    """Mean of an exact sum where 18 decimals hold every value, as in batch Gold."""
     with localcontext() as ctx:
         ctx.prec = 60
         try:
@@ -47,9 +47,8 @@ def exact_mean(values: list[float]) -> float:
         except InvalidOperation:
             return sum(values) / len(values)
         total = sum(parts, Decimal(0))
-        if any(abs(p) >= _LIMIT for p in parts) or abs(total) >= _LIMIT:
-            return sum(values) / len(values)
-        return float((total / len(parts)).quantize(_SCALE, rounding=ROUND_HALF_UP))
+        held = all(float(p) == v and abs(p) < _LIMIT for p, v in zip(parts, values, strict=True))
+        return (float(total) if held and abs(total) < _LIMIT else sum(values)) / len(values)
 
 
 def update_yearly_mean(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow.plans import layers
 from obsflow.sources import jdbc
@@ -117,6 +118,17 @@ def test_full_refresh_writes_every_layer(spark, data_dir):
     assert rows_of(served) == rows_of(gold)
 
 
+@pytest.mark.parametrize(("data", "valor"), [(None, None), ("02/01/2024", "x"), ("x", "1.5")])
+def test_silver_of_bad_rows_keeps_a_profile(spark, data_dir, data, valor):
+    from obsflow.sources.tables import read_input
+
+    raw = read_input(spark, f"{data_dir}/sf0.001", "raw_observations")
+    rows = raw.limit(0 if data is None else 2).withColumns({"data": F.lit(data), "valor": F.lit(valor)})
+    layout = layers.Layout.fresh(spark, "bad_rows")
+    assert layers.silver_job(spark, rows, layout).count() == rows.count()
+    assert read_table(spark, layout.silver_profile).count() == 1
+
+
 def test_csv_schema_inference_is_opt_in(spark, tmp_path):
     path = str(tmp_path / "csv")
     write_csv(spark.createDataFrame([(1, "0.5"), (2, "1.5")], "k long, v string"), path)
