@@ -2,8 +2,9 @@
 
 Two sets can only be similar enough if they share one of their first few
 members, whatever order all members are put in.  Documents that share such a
-prefix member under the first order are paired; prefixes under further orders
-must intersect too before the sets are compared in full.
+prefix member under the first order are paired.  Prefixes under further orders,
+a little longer, must share most members too.  They are short, so only the
+pairs that pass have their whole sets sent and compared.
 
 Only links that join different groups matter.  So each prefix member first
 pairs its documents with one leader.  What remains is paired only across the
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm import text_batches as tb
 from obsflow.llm.components import connected_components
-from obsflow.llm.set_links import similar
+from obsflow.llm.set_links import least_overlap, similar
 from obsflow.llm.tables import KeyFilter, written
 
 #: Shingles known as frequent, which the first order puts last: 8 MB at most.
@@ -30,6 +31,8 @@ MAX_FREQUENT = 500_000
 #: Fewer documents than this make no shingle frequent.
 LEAST_FREQUENT = 32
 FURTHER_ORDERS = 2
+#: Prefixes under further orders hold this many times what similar sets may differ in.
+PREFIX_FACTOR = 2
 
 
 def _sets(column: pa.Array, size: int, hasher: tb.RangeHash) -> Iterator[np.ndarray]:
@@ -67,19 +70,48 @@ def prefix(members: np.ndarray, uses: np.ndarray, length: int) -> np.ndarray:
     return members[np.argsort((uses << np.uint64(32)) | (tb.mix(members) >> np.uint64(32)))[:length]]
 
 
-def share_prefixes(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether two sets share a prefix member under each of the further orders."""
-    for order in range(1, 1 + FURTHER_ORDERS):
-        heads = []
-        for members in (x, y):
-            keys, length = tb.mix(members + np.uint64(order)), prefix_length(len(members), percent)
-            heads.append(np.partition(keys, length - 1)[:length])
-        both = np.sort(np.concatenate(heads))
-        if not (both[1:] == both[:-1]).any():
+def further_prefixes(members: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The first members under each further order, as sorted 32-bit fingerprints.
+
+    A fixed share of all fingerprints counts as first, the same for every set.
+    """
+    cut = np.uint64(min(PREFIX_FACTOR * (100 - percent) / (100 + percent), 1) * ((1 << 32) - 1))
+    keys = (tb.mix(members + np.uint64(order)) >> np.uint64(32) for order in range(1, 1 + FURTHER_ORDERS))
+    return [np.unique(k[k <= cut]).astype(np.uint32) for k in keys]
+
+
+def may_be_similar(x: list[np.ndarray], y: list[np.ndarray], sizes: int, percent: int) -> bool:
+    """Whether two sets differ in few enough members under each further order.
+
+    Members of one set only can't be more in a prefix than in the whole sets,
+    so similar sets always pass.  ``sizes`` is the sum of both sets' sizes.
+    """
+    allowed = sizes - 2 * least_overlap(percent, sizes)
+    for a, b in zip(x, y, strict=True):
+        both = np.concatenate([a, b])
+        both.sort(kind="stable")
+        if len(both) - 2 * int((both[1:] == both[:-1]).sum()) > allowed:
             return False
     return True
 
 
+def _plausible(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose prefixes under the further orders agree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (
+                [[np.frombuffer(v.as_buffer(), np.uint32) for v in row] for row in column] for column in batch.columns[3:]
+            )
+            keep = [may_be_similar(*row, percent) for row in zip(x, y, batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    x, y = (signatures.select(F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("further").alias(f"further_{i}")) for i in "ab")
+    rows = pairs.join(x, "a").join(y, "b").select("a", "b", F.expr("n_a + n_b"), "further_a", "further_b")
+    kind = rows.dtypes[0][1]
+    return rows.mapInArrow(run, f"a {kind}, b {kind}")
+
+
 def _uses(documents: DataFrame, percent: int, size: int, shared: KeyFilter | None) -> DataFrame:
     """How many documents use a shingle, where more than a few do.
 
@@ -118,7 +150,7 @@ def _frequent(documents: DataFrame, percent: int, size: int) -> Frequent:
 
 
 def _signatures(documents: DataFrame, frequent: Frequent, percent: int, size: int) -> DataFrame:
-    """Per document: size and 128-bit digest of its set, and its prefix."""
+    """Per document: size and 128-bit digest of its set, and its prefix under each order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = tb.RangeHash()
@@ -128,14 +160,17 @@ def _signatures(documents: DataFrame, frequent: Frequent, percent: int, size: in
                 uses = frequent.of(s)
                 head = prefix(s, uses, prefix_length(len(s), percent))
                 sums = [s.sum(), tb.mix(s ^ np.uint64(0x5555555555555555)).sum()]
-                rows.append((len(s), *np.asarray(sums, np.uint64).view(np.int64).tolist(), -int(uses.sum()) // max(len(s), 1), head.view(np.int64)))
+                further = [x.tobytes() for x in further_prefixes(s, percent)]
+                rarity = -int(uses.sum()) // max(len(s), 1)
+                rows.append((len(s), *np.asarray(sums, np.uint64).view(np.int64).tolist(), rarity, head.view(np.int64), further))
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.binary())]
             yield pa.record_batch(
-                [batch.column(0), *(pa.array([r[i] for r in rows], pa.int64()) for i in range(4)), pa.array([r[4] for r in rows], pa.list_(pa.int64()))],
-                names=["doc_id", "n", "d1", "d2", "rarity", "head"],
+                [batch.column(0), *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))],
+                names=["doc_id", "n", "d1", "d2", "rarity", "head", "further"],
             )
 
     kind = documents.dtypes[0][1]
-    return documents.mapInArrow(run, f"doc_id {kind}, n long, d1 long, d2 long, rarity long, head array<long>")
+    return documents.mapInArrow(run, f"doc_id {kind}, n long, d1 long, d2 long, rarity long, head array<long>, further array<binary>")
 
 
 def _shared_heads(sets: DataFrame) -> DataFrame:
@@ -211,12 +246,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     )
     heads = written(_shared_heads(written(sets, "classes")), "heads")
 
-    def check(x: np.ndarray, y: np.ndarray) -> bool:
-        return share_prefixes(x, y, percent)
-
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = written(pairs.distinct(), "pairs")
-        return written(similar(pairs, _members(documents, pairs, size), percent, check), name)
+        further = signatures.select(F.col("doc_id").alias("id"), "n", "further")
+        pairs = written(_plausible(pairs.distinct(), further, percent), "pairs")
+        return written(similar(pairs, _members(documents, pairs, size), percent), name)
 
     # The most typical document that has a member leads the others.
     leader = F.min_by(F.struct("id", "n", "rank"), F.struct("rarity", "n", "id")).alias("x")

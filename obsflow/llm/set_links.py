@@ -30,11 +30,11 @@ def stars(keys: DataFrame) -> DataFrame:
     return keys.join(leaders, "key").where("id != a").select("a", F.col("id").alias("b"))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int, check=None) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep pairs ``(a, b)`` whose shared members are ``percent`` of all theirs.
 
     ``sets`` has ``id`` and ``members``, the sorted distinct 64-bit members as
-    bytes.  ``check(x, y)``, if given, may dismiss a pair before it is counted.
+    bytes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int, check=None) -> Data
                 x = np.frombuffer(left.as_buffer(), np.uint64)
                 y = np.frombuffer(right.as_buffer(), np.uint64)
                 need = least_overlap(percent, len(x) + len(y))
-                if min(len(x), len(y)) < need or (check and not check(x, y)):
+                if min(len(x), len(y)) < need:
                     keep.append(False)
                     continue
                 both = np.concatenate([x, y])
