@@ -11,6 +11,7 @@ the body column.  Exploding the records into rows stays in Spark.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -23,20 +24,29 @@ RECORD_TYPE = T.ArrayType(
 )
 
 
+#: Half of a surrogate pair: an escape in JSON can name one, but no text can hold it.
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not valid JSON")
 
 
 def _member_text(member):
-    if member is None or isinstance(member, str):
-        return member
+    if member is None:
+        return None
+    if isinstance(member, str):
+        return LONE_SURROGATE.sub("\ufffd", member)
     if isinstance(member, bool):
         return "true" if member else "false"
-    return json.dumps(member, separators=(",", ":"), ensure_ascii=False)
+    return LONE_SURROGATE.sub("\ufffd", json.dumps(member, separators=(",", ":"), ensure_ascii=False))
 
 
 def decode_body(body: str | None) -> list[dict] | None:
-    """Records of one body, or None when the body is not a JSON array of objects."""
+    """Records of one body, or None when the body is not a JSON array of objects.
+
+    Half a surrogate pair, which no text can hold, becomes U+FFFD.
+    """
     if body is None:
         return None
     try:
@@ -57,3 +67,7 @@ def decode_body(body: str | None) -> list[dict] | None:
 def decode_records(body: pd.Series) -> pd.Series:
     """Array of (data, valor) records per body; null for an unusable body."""
     return body.map(decode_body)
+
+
+# Keeps the optimizer from copying the call into filters, which would decode a body again.
+decode_records = decode_records.asNondeterministic()

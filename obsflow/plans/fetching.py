@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.json_records import decode_records
 from obsflow.operators import requests
+from obsflow.plans.layers import Layout, ingest
 from obsflow.sources.http import Transport, fetch_payloads
 from obsflow.sources.tables import read_input, read_table
 
@@ -66,14 +67,27 @@ def refetch_pending(
     return fetch_payloads(plan, transport, timeout, parallelism, fail_on_error=False)
 
 
-def _landed_rounds(spark: SparkSession, landing: str) -> tuple[DataFrame | None, int]:
-    """The landing table of earlier rounds, if any, and the last round number in it."""
+#: What identifies a request: chunk numbers mean other dates on another day.
+REQUEST = ["series_code", "date_from", "date_to"]
+
+
+def _payloads(spark: SparkSession, landing: str) -> DataFrame | None:
+    """The landing table of earlier rounds, if any round was written."""
     try:
-        table = read_table(spark, landing)
-    except AnalysisException:
-        return None, 0
-    last = table.agg(F.max("attempt")).first()[0]
-    return table, int(last or 0)
+        return read_table(spark, landing)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _tries(payloads: DataFrame) -> DataFrame:
+    """Per request: how often it was sent, the last status, and whether it landed."""
+    return payloads.groupBy(*REQUEST).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("http_status", "round").alias("last_status"),
+        F.bool_or("accepted").alias("landed"),
+    )
 
 
 def backfill(
@@ -91,49 +105,58 @@ def backfill(
     """Fetch every chunk of each series' range, retrying failed chunks in rounds.
 
     Each round fetches the chunks still without an accepted response and
-    writes the payloads to its own partition (``attempt``) of the ``landing``
-    table.  A landed chunk is never fetched again, and a restarted backfill
-    continues after the last round found in ``landing``; a round that is
-    run again replaces its own partition only.  Stops when every chunk is
-    landed or after ``max_rounds`` rounds.  Returns one row per chunk with
-    its attempts, the status of its last attempt and whether it landed.
+    writes the payloads to its own partition (``round``) of the ``landing``
+    table.  A chunk, known by its series and dates, is never fetched again
+    once landed, nor more than ``max_rounds`` times.  A restarted backfill
+    goes on from the rounds found in ``landing``.  Returns one row per chunk
+    of this range with its attempts, the status of its last attempt and
+    whether it landed.
     """
     plan = requests.chunked_request_plan(catalog, as_of, days, chunk)
-    keys = ["series_code", "chunk_no"]
-    accepted = F.coalesce(F.col("http_status") == 200, F.lit(False)) & decode_records(
-        F.when(F.col("http_status") == 200, F.col("body"))
-    ).isNotNull()
-    table, last_round = _landed_rounds(spark, landing)
-    for attempt in range(last_round + 1, max_rounds + 1):
-        pending = plan
-        if table is not None:
-            pending = plan.join(table.where("accepted").select(*keys), keys, "left_anti")
+    status = F.col("http_status")
+    accepted = F.coalesce(status == 200, F.lit(False)) & decode_records(F.when(status == 200, F.col("body"))).isNotNull()
+    while True:
+        payloads = _payloads(spark, landing)
+        if payloads is None:
+            last_round, pending = 0, plan.withColumn("attempt", F.lit(1))
+        else:
+            last_round = payloads.agg(F.max("round")).first()[0] or 0
+            tried = plan.join(_tries(payloads), REQUEST, "left")
+            open_chunks = tried.where(f"attempts is null or (not landed and attempts < {int(max_rounds)})")
+            pending = open_chunks.select(*plan.columns, (F.coalesce("attempts", F.lit(0)) + 1).cast("int").alias("attempt"))
             if pending.isEmpty():
-                break
-        payloads = fetch_payloads(
-            pending.withColumn("attempt", F.lit(attempt)), transport, timeout, parallelism, fail_on_error=False
-        )
+                return tried.select("series_code", "chunk_no", "date_from", "date_to", "url", "attempts", "last_status", "landed")
         (
-            payloads.withColumn("accepted", accepted)
+            fetch_payloads(pending, transport, timeout, parallelism, fail_on_error=False)
+            .withColumn("accepted", accepted)
+            .withColumn("round", F.lit(last_round + 1))
             .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
-            .partitionBy("attempt")
+            .partitionBy("round")
             .parquet(landing)
         )
-        table = read_table(spark, landing)
-    outcomes = read_table(spark, landing)
-    last = F.max(F.struct("attempt", "http_status"))
-    return outcomes.groupBy(*keys, "date_from", "date_to", "url").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        last.alias("_last"),
-        F.max(F.col("accepted").cast("int")).alias("_landed"),
-    ).select(
-        *keys, "date_from", "date_to", "url", "attempts",
-        F.col("_last.http_status").alias("last_status"),
-        (F.col("_landed") == 1).alias("landed"),
+
+
+def landed_responses(payloads: DataFrame) -> DataFrame:
+    """Payloads of a backfill with the columns of landed API responses."""
+    return payloads.select(
+        F.xxhash64("url", "round").alias("response_id"), "series_code", F.col("fetched_at").alias("requested_at"),
+        "attempt", "url", "date_from", "date_to", "http_status", "body",
     )
 
 
+def fetch_and_ingest(
+    spark: SparkSession, catalog: DataFrame, landing: str, as_of: str, layout: Layout, **options
+) -> DataFrame:
+    """Fetch each series' range, then land its records as CSV and in the database.
+
+    ``options`` are those of :func:`backfill`.  Payloads are kept in ``landing``,
+    so a restart fetches only what is missing and lands every record once.
+    """
+    backfill(spark, catalog, landing, as_of, **options)
+    return ingest(spark, landed_responses(read_table(spark, landing)), layout)
+
+
 _URL_SQL = (
     "'https://series-api.example.test/dados/serie/' || CAST(series_code AS VARCHAR) "
     "|| '/dados?formato=json&dataInicial=' || date_from || '&dataFinal=' || date_to"

@@ -45,8 +45,8 @@ def accepted_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` skips collapsing repeated responses, for callers whose
     result does not change when a response is counted twice.
     """
-    distinct = distinct_responses(responses) if dedupe else responses
-    outcome = with_outcome(distinct.where(F.col("http_status") == 200))
+    answered = responses.where(F.col("http_status") == 200)
+    outcome = with_outcome(distinct_responses(answered) if dedupe else answered)
     return outcome.where("accepted").select(
         "response_id",
         "series_code",

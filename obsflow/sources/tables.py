@@ -8,15 +8,16 @@ of itself deletes the input before it has been read.
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options used both ways, so that text survives a round trip unchanged:
-# RFC 4180 quoting, white space kept, null written as \N (so that empty text,
-# written as a quoted empty field, stays distinct from null), timestamps with
-# microseconds and offset.
+# RFC 4180 quoting, white space kept, timestamps with microseconds and offset.
+# Null is an empty field and empty text a quoted empty field.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -24,7 +25,6 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -68,19 +68,34 @@ def write_table(
     _refuse_self_overwrite(df, path)
     if num_files is not None:
         df = df.repartition(num_files)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)  # else every task writes a file for every partition
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+def _among(updates: DataFrame, column: str) -> Column:
+    """Whether ``column`` has a value that it has in ``updates`` too, as a literal filter."""
+    values = [row[0] for row in updates.select(column).distinct().collect()]
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Latest contents of a table written by :func:`write_table`."""
     return spark.read.format(fmt).load(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a folder of CSV part files with a header row."""
+    """Replace a folder of CSV part files with a header row.
+
+    Needs two columns or more: a null alone would be an empty line, which
+    readers skip.
+    """
+    if len(df.columns) < 2:
+        raise ValueError("a CSV table needs at least two columns to keep its nulls")
     _refuse_self_overwrite(df, path)
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
@@ -97,7 +112,9 @@ def read_csv(
     column is text, unless ``infer_schema`` asks Spark to infer types, which
     costs an extra pass over the files and rewrites value text.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    # The reader turns an unquoted empty field into this mark, and the mark into null.
+    # As no text equals it, every text survives.
+    reader = spark.read.options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
     if schema is None and infer_schema:
         return reader.option("inferSchema", "true").csv(path)
     if schema is None:
@@ -124,16 +141,15 @@ def merge_latest(
     rows are checkpointed to the session's checkpoint folder before they are
     written, so the write never reads the files it replaces.
     """
-    from pyspark.sql import functions as F
-
     current = read_table(spark, path, fmt)
     columns = current.columns
     if partition_by:
         # The updates are used twice (to find the touched partitions and to
         # merge), so they are computed once and kept in the checkpoint folder.
         updates = updates.select(*columns).checkpoint(eager=True)
-        touched = updates.select(*partition_by).distinct()
-        current = current.join(touched, list(partition_by), "left_semi")
+        # The partitions they name are few, and as literals they prune the scan.
+        for column in partition_by:
+            current = current.where(_among(updates, column))
     carry = [c for c in columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry]))
     merged = (
@@ -149,7 +165,8 @@ def merge_latest(
         write_table(merged, path, fmt)
         return
     (
-        merged.write.format(fmt)
+        merged.hint("rebalance", *partition_by)
+        .write.format(fmt)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy(*partition_by)

@@ -34,7 +34,9 @@ def read_latest(
     with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     try:
         changes = spark.read.schema(with_epoch).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     others = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*others), F.col("epoch"))

@@ -131,3 +131,53 @@ def test_refetch_pending_asks_only_for_unanswered_requests(spark):
     rows = refetch_pending(responses, transport=record).collect()
     assert [r.series_code for r in rows] == [12]
     assert rows[0].url.endswith("/serie/12/dados?formato=json&dataInicial=01/01/2026&dataFinal=02/01/2026")
+
+
+def test_backfill_of_the_next_day_fetches_its_own_range(spark, tmp_path):
+    from obsflow.plans.fetching import backfill
+
+    landing, catalog = str(tmp_path / "payloads"), _catalog(spark, (1,))
+    for day in ("30/12/2026", "31/12/2026"):
+        as_of = "-".join(reversed(day.split("/")))
+        rows = backfill(spark, catalog, landing, as_of, transport=_flaky, days=9, chunk=5, max_rounds=1).collect()
+        assert len(rows) == 2 and all(r.landed for r in rows)
+        assert day in {r.date_to for r in rows}
+
+
+def _slow_to_answer(url, timeout, attempt):
+    # Made-up API for the test: series 2 answers on the second try only.
+    if "/serie/2/" in url and attempt < 2:
+        return None, None
+    return 200, '[{"data":"01/12/2026","valor":"1.50"},{"data":"02/12/2026","valor":"1.60"}]'
+
+
+def test_restarted_fetch_lands_each_record_once(spark, tmp_path):
+    from obsflow.plans.fetching import fetch_and_ingest
+    from obsflow.plans.layers import Layout
+    from obsflow.sources import jdbc
+
+    landing, catalog = str(tmp_path / "payloads"), _catalog(spark, (1, 2))
+    layout = Layout.fresh(spark, "fetch_test")
+    options = dict(transport=_slow_to_answer, days=30, chunk=31)
+    first = fetch_and_ingest(spark, catalog, landing, "2026-12-31", layout, max_rounds=1, **options)
+    assert {r.series_code for r in first.collect()} == {1}
+    fetch_and_ingest(spark, catalog, landing, "2026-12-31", layout, max_rounds=3, **options)
+    expected = [(s, d, v) for s in (1, 2) for d, v in (("01/12/2026", "1.50"), ("02/12/2026", "1.60"))]
+    from obsflow.plans.layers import RECORD_SCHEMA
+    from obsflow.sources.tables import read_csv
+
+    for landed in (read_csv(spark, layout.landing, RECORD_SCHEMA), jdbc.read_jdbc(spark, layout.jdbc_url, layout.raw_table)):
+        assert sorted((r.series_code, r.data, r.valor) for r in landed.collect()) == expected
+
+
+@pytest.mark.parametrize("error", [ConnectionRefusedError(), ConnectionResetError(), TimeoutError()])
+def test_a_dropped_connection_counts_as_no_answer(monkeypatch, error):
+    import urllib.request
+
+    from obsflow.sources.http import urllib_transport
+
+    def fail(request, timeout):
+        raise error
+
+    monkeypatch.setattr(urllib.request, "urlopen", fail)
+    assert urllib_transport("https://series-api.example.test/", 1.0) == (None, None)

@@ -20,6 +20,7 @@ AWKWARD = [
     (102, None, "", 2, 3, dt.datetime(2026, 1, 2, 23, 59, 59, 999999), "landing/b.csv"),
     (103, "03/02/2020", "ERRO: valor indisponível;\nconsulte \"o\" suporte " * 20, 3, 2,
      dt.datetime(2025, 6, 1, 0, 0, 0, 1), "landing/c.csv"),
+    (104, "\\N", "null", 4, 2, None, '""'),
 ]
 
 
@@ -31,6 +32,11 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert rows_of(back) == rows_of(df)
 
 
+def test_csv_refuses_a_single_column(spark, tmp_path):
+    with pytest.raises(ValueError):
+        write_csv(spark.range(2), str(tmp_path / "csv"))
+
+
 def test_csv_write_replaces_earlier_output(spark, tmp_path):
     path = str(tmp_path / "csv")
     write_csv(spark.createDataFrame(AWKWARD, layers.RAW_SCHEMA), path)
@@ -200,3 +206,38 @@ def test_ingest_keeps_number_text_in_csv_and_database(spark):
     assert rows_of(landed) == expected
     copied = jdbc.read_jdbc(spark, layout.jdbc_url, layout.raw_table)
     assert rows_of(copied.select(*layers.RECORD_SCHEMA.fieldNames())) == expected
+
+
+def test_upsert_reads_only_the_partitions_it_touches(spark, tmp_path):
+    from obsflow.sources.tables import _among
+
+    path = str(tmp_path / "current")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021), (3, None)], "k long, part int")
+    write_table(rows, path, partition_by=("part",))
+    for values, expected in (([2021], [2]), ([2020, None], [1, 3]), ([], [])):
+        updates = spark.createDataFrame([(v,) for v in values], "part int")
+        kept = read_table(spark, path).where(_among(updates, "part"))
+        assert sorted(r.k for r in kept.collect()) == expected
+    pruned = read_table(spark, path).where(_among(spark.createDataFrame([(2021,)], "part int"), "part"))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "2021" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_each_body_is_decoded_once(spark, data_dir):
+    from obsflow.operators.requests import response_rejects
+    from obsflow.sources.api import accepted_records
+    from obsflow.sources.tables import read_input
+
+    responses = read_input(spark, f"{data_dir}/sf0.001", "api_responses")
+    for table in (accepted_records(responses), response_rejects(responses)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
+def test_half_a_surrogate_pair_is_replaced(spark):
+    from obsflow.functions import decode_records
+
+    # Made-up body with an escape that names no character.
+    bodies = spark.createDataFrame([('[{"data":"\\ud800","valor":["\\udc00"]},{"data":"\\ud83d\\ude00"}]',)], "body string")
+    (row,) = bodies.select(decode_records("body").alias("r")).collect()
+    assert [tuple(r) for r in row.r] == [("\ufffd", '["\ufffd"]'), ("\U0001f600", None)]
