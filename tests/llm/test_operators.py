@@ -229,3 +229,22 @@ def test_components_of_a_chain_and_a_star(spark):
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     expected = {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 160)}
     assert {r.node: r.component for r in found.collect()} == expected
+
+
+def test_further_prefixes_never_dismiss_similar_sets():
+    from obsflow.llm.ngram_join import further_prefixes, may_be_similar
+
+    random = np.random.default_rng(5)
+    dismissed = 0
+    for percent in (50, 80, 90, 100):
+        for n in (1, 2, 7, 60, 900):
+            for _ in range(40):
+                x, extra = (np.unique(random.integers(0, 1 << 63, n).astype(np.uint64)) for _ in range(2))
+                y = np.unique(np.concatenate([x[random.random(n) < random.random()], extra[random.random(n) < 0.1]]))
+                similar = 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y))
+                passes = may_be_similar(
+                    further_prefixes(x, percent), further_prefixes(y, percent), len(x) + len(y), percent
+                )
+                assert passes or not similar
+                dismissed += not passes
+    assert dismissed > 100
