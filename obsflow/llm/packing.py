@@ -7,6 +7,7 @@ with the least room that still holds it.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -16,46 +17,69 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-#: Distinct words whose ids a task keeps; the store starts anew when full.
-CACHED_WORDS = 400_000
+#: Distinct parts of words whose ids a task keeps; the store starts anew when full.
+CACHED_PARTS = 800_000
+#: No token joins an ASCII letter or digit with the ASCII symbol after it.
+CUT = re.compile(rb"(?<=[a-z0-9])(?=[!-/:-@\[-`{-~])")
+#: First bytes of the combining marks that may merge with an ASCII letter.
+MARKS = (b"\xcc", b"\xcd")
 
 
 class WordEncoder:
-    """Token ids of whole texts, as little-endian 32-bit numbers.
+    """Token ids of whole UTF-8 texts, as little-endian 32-bit numbers.
 
-    ``encode`` maps a list of strings to their id lists.  The vocabulary must
-    drop spaces, so that the words between them encode independently; each
-    distinct word is then encoded once.
+    The vocabulary must drop white space, ignore the case of ASCII letters and
+    split letters from symbols.  Words then encode independently, and each
+    distinct part of a word is encoded once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
-        self._encode = encode
-        self._words: dict[str, bytes] = {"": b""}
+    def __init__(self, model: Tokenizer) -> None:
+        self._model = model
+        # In texts with these, words are neither lower-cased nor cut.
+        self._whole = [*MARKS, *(t.content.encode().lower() for t in model.get_added_tokens_decoder().values())]
+        self._last = np.zeros(model.get_vocab_size(), bool)
+        self._last[[i for token, i in model.get_vocab().items() if token.endswith("</w>")]] = True
+        self._parts: dict[bytes, bytes] = {}
+        one, *apart = self._encode([b"One  two!\n", b"one", b"two", b"!"])
+        if one != b"".join(apart):
+            raise ValueError("the vocabulary does not encode words independently")
 
     @classmethod
     def from_file(cls, path: str) -> WordEncoder:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(path)
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            return [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
-
-        if encode(["one two"])[0] != sum(encode(["one", "two"]), []):
-            raise ValueError("the vocabulary does not drop spaces")
-        return cls(encode)
-
-    def ids(self, text: str) -> bytes:
-        words = text.split(" ")
-        known = self._words
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        if missing := list({w for w in words if w not in known}):
-            for word, ids in zip(missing, self._encode(missing), strict=True):
-                known[word] = np.asarray(ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        return cls(Tokenizer.from_file(path))
+
+    def _encode(self, parts: list[bytes]) -> list[bytes]:
+        texts = [part.decode() for part in parts]
+        return [
+            np.asarray(self._model.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts
+        ]
+
+    def _encode_letters(self, parts: list[bytes]) -> list[bytes]:
+        """Encode runs of letters in one go, and cut the ids where a run's last token is."""
+        joined = self._model.encode(b" ".join(parts).decode(), add_special_tokens=False).ids
+        ids = np.asarray(joined, "<u4")
+        ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+        if len(ends) != len(parts):  # the vocabulary takes some letter for a symbol
+            return self._encode(parts)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def ids(self, text: bytes) -> bytes:
+        if len(self._parts) > CACHED_PARTS:
+            self._parts.clear()
+        low = text.lower()
+        if any(rare in low for rare in self._whole):
+            parts = text.split()
+        else:
+            parts = CUT.sub(b" ", low).split()
+        if new := set(parts).difference(self._parts):
+            letters = [part for part in new if part.decode().isalpha()]
+            others = list(new.difference(letters))
+            self._parts.update(zip(letters, self._encode_letters(letters), strict=True))
+            self._parts.update(zip(others, self._encode(others), strict=True))
+        return b"".join(map(self._parts.__getitem__, parts))
 
 
 def cut_documents(
@@ -79,8 +103,8 @@ def cut_documents(
         end = np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            for row, value in enumerate(batch.column(1)):
-                ids = encoder.ids(value.as_py() or "") + end
+            for row, value in enumerate(batch.column(1).cast(pa.binary())):
+                ids = encoder.ids(value.as_py() or b"") + end
                 n = len(ids) // 4
                 for start in range(0, n, length):
                     piece = ids[4 * start : 4 * (start + length)]

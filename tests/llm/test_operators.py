@@ -176,6 +176,19 @@ def test_packing_places_every_token_once(documents, texts):
         assert end <= length
 
 
+def test_words_encode_as_in_their_text():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model, encoder, draw = Tokenizer.from_file(path), packing.WordEncoder.from_file(path), random.Random(3)
+    odd = ["a", "J", "\u030c", "\u0301", "E", "İ", "Σ", "'s", "'", "!", ".", "9", "½", " ", "\n", "\xa0", "\x1c", "漢", "か"]
+    odd += ["\u3099", "\u0338", "<", "K", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "\0", "—", "😀"]
+    for _ in range(3000):
+        text = "".join(draw.choices(odd, k=draw.randint(0, 9)))
+        expected = np.asarray(model.encode(text, add_special_tokens=False).ids, "<u4")
+        assert encoder.ids(text.encode()) == expected.tobytes(), ascii(text)
+
+
 def test_licenses(spark):
     notice = "released under the MIT LICENCE"
     rows = [(1, notice), (2, f"words\n{notice}!\nwords"), (3, "a license"), (4, None), (5, ""), (6, f"{notice} not")]
