@@ -27,11 +27,10 @@ BANDS, ROWS = 8, 4
 
 def _lines(
     column: pa.Array, hasher: tb.RangeHash
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk, for each line with a word: row, number from 1, digest, and its shingles.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per chunk, for each line with a word: row, number from 1, digest, first byte and end.
 
-    The last two arrays are all shingles and each line's first one.  A line
-    shorter than a shingle is one shingle.
+    The last two arrays are the chunk's bytes and their running sums.
     """
     for first, data, offsets in tb.chunks(column):
         sums = hasher.sums(data)
@@ -43,12 +42,17 @@ def _lines(
         starts, ends = starts[kept], ends[kept]
         before = np.concatenate([[0], np.cumsum(breaks)])
         numbers = before[starts] - before[offsets[rows]] + 1
-        digests = hasher.ranges(sums, starts, ends)
-        n = np.maximum(ends - starts - SHINGLE + 1, 1)
-        cuts = np.concatenate([[0], np.cumsum(n)])
-        at = np.arange(cuts[-1]) + np.repeat(starts - cuts[:-1], n)
-        stops = np.minimum(at + SHINGLE, np.repeat(ends, n))
-        yield first + rows, numbers, digests, hasher.ranges(sums, at, stops), cuts
+        yield first + rows, numbers, hasher.ranges(sums, starts, ends), starts, ends, data, sums
+
+
+def _shingles(
+    hasher: tb.RangeHash, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of some lines, and each line's first; a shorter line is one shingle."""
+    n = np.maximum(ends - starts - SHINGLE + 1, 1)
+    cuts = np.concatenate([[0], np.cumsum(n)])
+    at = np.arange(cuts[-1]) + np.repeat(starts - cuts[:-1], n)
+    return hasher.ranges(sums, at, np.minimum(at + SHINGLE, np.repeat(ends, n))), cuts
 
 
 def _bands(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -70,7 +74,8 @@ def _signed_lines(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = tb.RangeHash()
         for batch in batches:
-            for rows, numbers, digests, shingles, cuts in _lines(batch.column(1), hasher):
+            for rows, numbers, digests, starts, ends, _, sums in _lines(batch.column(1), hasher):
+                shingles, cuts = _shingles(hasher, sums, starts, ends)
                 bands = _bands(shingles, cuts).T
                 # A line that occurs again in the chunk needs no second signature.
                 again = np.ones(len(digests), bool)
@@ -92,7 +97,10 @@ def _signed_lines(documents: DataFrame) -> DataFrame:
 
 
 def _members(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """The shingle sets of lines, each taken from one document: ``places (id, doc_id)``."""
+    """The bytes of lines, each taken from one document: ``places (id, doc_id)``.
+
+    A line is far smaller than its shingles, which are made where it is compared.
+    """
     chosen = KeyFilter.of(places.select(F.xxhash64("doc_id")))
     needed = KeyFilter.of(places.select(F.col("id").bitwiseXOR(F.xxhash64("doc_id"))))
 
@@ -101,10 +109,10 @@ def _members(documents: DataFrame, places: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(chosen.may_hold(np.asarray(batch.column(2)))))
             keys = np.asarray(batch.column(2)).view(np.uint64)
-            for rows, _, digests, shingles, cuts in _lines(batch.column(1), hasher):
+            for rows, _, digests, starts, ends, data, _ in _lines(batch.column(1), hasher):
                 _, once = np.unique(digests + tb.mix(rows.astype(np.uint64)), return_index=True)
                 once = once[needed.may_hold(digests[once] ^ keys[rows[once]])]
-                members = [np.unique(shingles[cuts[i] : cuts[i + 1]]).tobytes() for i in once]
+                members = [data[starts[i] : ends[i]].tobytes() for i in once]
                 yield pa.record_batch(
                     [
                         batch.column(0).take(pa.array(rows[once])),
@@ -135,7 +143,14 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     pairs = written(stars(keys).distinct(), "pairs")
     ids = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     places = lines.join(ids, "line").groupBy(F.col("line").alias("id")).agg(F.min("doc_id").alias("doc_id"))
-    groups = connected_components(similar(pairs, _members(documents, written(places, "places")), percent))
+    hasher = tb.RangeHash()
+
+    def shingle_set(line: pa.Buffer) -> np.ndarray:
+        data = np.frombuffer(line, np.uint8)
+        return np.unique(_shingles(hasher, hasher.sums(data), np.zeros(1, int), np.full(1, len(data)))[0])
+
+    texts = _members(documents, written(places, "places"))
+    groups = connected_components(similar(pairs, texts, percent, shingle_set))
 
     # The first place of each distinct line, then of each group of lines.
     place = F.struct("doc_id", "line_no")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +30,24 @@ def stars(keys: DataFrame) -> DataFrame:
     return keys.join(leaders, "key").where("id != a").select("a", F.col("id").alias("b"))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def sorted_members(data: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(data, np.uint64)
+
+
+def similar(
+    pairs: DataFrame, sets: DataFrame, percent: int, read: Callable[[pa.Buffer], np.ndarray] = sorted_members
+) -> DataFrame:
     """Keep pairs ``(a, b)`` whose shared members are ``percent`` of all theirs.
 
-    ``sets`` has ``id`` and ``members``, the sorted distinct 64-bit members as
-    bytes.
+    ``sets`` has ``id`` and the binary ``members``, which ``read`` turns into
+    sorted distinct 64-bit numbers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x = np.frombuffer(left.as_buffer(), np.uint64)
-                y = np.frombuffer(right.as_buffer(), np.uint64)
+                x, y = read(left.as_buffer()), read(right.as_buffer())
                 need = least_overlap(percent, len(x) + len(y))
                 if min(len(x), len(y)) < need:
                     keep.append(False)
