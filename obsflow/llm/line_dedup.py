@@ -3,6 +3,9 @@
 Lines get MinHash signatures of their character shingles.  Lines that agree
 in a band of their signatures are compared exactly, similar ones are linked,
 and each group of linked lines keeps its first line.
+
+Each band key first compares its lines with one leader.  Then all its lines
+that are not yet in one group are compared with each other.
 """
 
 from __future__ import annotations
@@ -11,18 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm import text_batches as tb
 from obsflow.llm.components import connected_components
-from obsflow.llm.set_links import similar, stars
+from obsflow.llm.set_links import across, similar, stars, unsettled
 from obsflow.llm.tables import KeyFilter, written
 
 #: Bytes in a shingle: long enough that unrelated prose shares few.
 SHINGLE = 9
 #: Two lines of similarity 0.8 agree in some band with probability 0.98.
 BANDS, ROWS = 8, 4
+#: 64-bit words that tell most unlike lines of up to some hundred characters apart.
+PARITY_WORDS = 8
+
+_HASHER = tb.RangeHash()
 
 
 def _lines(
@@ -127,6 +134,46 @@ def _members(documents: DataFrame, places: DataFrame) -> DataFrame:
     return written(sets.join(places, ["doc_id", "id"]).select("id", "members"), "sets")
 
 
+def _shingle_set(line: pa.Buffer) -> np.ndarray:
+    """The sorted distinct shingles of one line."""
+    data = np.frombuffer(line, np.uint8)
+    return np.unique(_shingles(_HASHER, _HASHER.sums(data), np.zeros(1, int), np.full(1, len(data)))[0])
+
+
+def _parities(texts: DataFrame) -> DataFrame:
+    """Per line, the size ``n`` of its shingle set and ``odd``, a few bits about it.
+
+    Shingles are dealt to bits by their hash; a bit is set if it got an odd number.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, odd = [], []
+            for line in batch.column(1):
+                members = _shingle_set(line.as_buffer())
+                counts = np.bincount((tb.mix(members) % np.uint64(64 * PARITY_WORDS)).astype(int), minlength=64 * PARITY_WORDS)
+                sizes.append(len(members))
+                odd.append(np.packbits(counts & 1).view(np.int64))
+            words = np.array(odd, np.int64).reshape(-1, PARITY_WORDS).T
+            yield pa.record_batch(
+                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(w) for w in words)],
+                names=["id", "n", *(f"odd{i}" for i in range(PARITY_WORDS))],
+            )
+
+    return texts.mapInArrow(run, "id long, n long, " + ", ".join(f"odd{i} long" for i in range(PARITY_WORDS)))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the lines ``x`` and ``y`` can be similar, given their parities.
+
+    Each differing bit takes a shingle that only one line has, so similar
+    lines always pass.
+    """
+    differing = " + ".join(f"bit_count(x.odd{i} ^ y.odd{i})" for i in range(PARITY_WORDS))
+    need = f"(({percent} * (x.n + y.n) + {99 + percent}) div {100 + percent})"
+    return F.expr(f"least(x.n, y.n) >= {need} and {differing} <= x.n + y.n - 2 * {need}")
+
+
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove, as ``(doc_id, line_no, kept_doc_id, kept_line_no)``.
 
@@ -139,18 +186,23 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     lines = written(_signed_lines(documents), "lines")
 
-    keys = lines.select(F.col("line").alias("id"), F.explode("bands").alias("key"), F.col("line").alias("rank"))
-    pairs = written(stars(keys).distinct(), "pairs")
-    ids = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    places = lines.join(ids, "line").groupBy(F.col("line").alias("id")).agg(F.min("doc_id").alias("doc_id"))
-    hasher = tb.RangeHash()
-
-    def shingle_set(line: pa.Buffer) -> np.ndarray:
-        data = np.frombuffer(line, np.uint8)
-        return np.unique(_shingles(hasher, hasher.sums(data), np.zeros(1, int), np.full(1, len(data)))[0])
-
-    texts = _members(documents, written(places, "places"))
-    groups = connected_components(similar(pairs, texts, percent, shingle_set))
+    def texts_of(ids: DataFrame) -> DataFrame:
+        places = lines.join(ids.toDF("line").distinct(), "line").groupBy(F.col("line").alias("id"))
+        return _members(documents, written(places.agg(F.min("doc_id").alias("doc_id")), "places"))
+
+    keys = lines.select(F.col("line").alias("id"), F.explode("bands").alias("key"))
+    pairs = written(stars(keys.withColumn("rank", F.col("id"))).distinct(), "pairs")
+    texts = texts_of(pairs.select("a").union(pairs.select("b")))
+    first = written(similar(pairs, texts, percent, _shingle_set), "links")
+
+    # Lines unlike their leader may be like each other, so these meet as well.
+    groups = connected_components(first).withColumnRenamed("node", "id")
+    placed = keys.distinct().join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = written(unsettled(placed), "mixed")
+    texts = texts_of(mixed.select("id"))
+    pairs = across(mixed.join(written(_parities(texts), "parities"), "id"), _may_link(percent))
+    rest = similar(written(pairs.distinct(), "pairs"), texts, percent, _shingle_set)
+    groups = connected_components(first.union(rest))
 
     # The first place of each distinct line, then of each group of lines.
     place = F.struct("doc_id", "line_no")

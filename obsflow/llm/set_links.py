@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,41 @@ def stars(keys: DataFrame) -> DataFrame:
     return keys.join(leaders, "key").where("id != a").select("a", F.col("id").alias("b"))
 
 
+def unsettled(placed: DataFrame) -> DataFrame:
+    """The rows whose key occurs in several components, with its ``main`` one.
+
+    ``placed`` has ``id``, ``key`` and ``component``.
+    """
+    main = (
+        placed.groupBy("key")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.mode("component", deterministic=True).alias("main"),
+        )
+        .where("low < high")
+        .select("key", "main")
+    )
+    return placed.join(main, "key")
+
+
+def across(mixed: DataFrame, possible: Column) -> DataFrame:
+    """Pair all ids that share a key but not a component, as ``(a, b)``.
+
+    ``mixed`` comes from :func:`unsettled`.  ``possible`` rules out pairs by
+    the columns of both rows, ``x`` and ``y``.  Pairs within a component would
+    link nothing new, so those outside the main one are paired with all others.
+    """
+    x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
+    return x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+        & possible,
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def sorted_members(data: pa.Buffer) -> np.ndarray:
     return np.frombuffer(data, np.uint64)
 

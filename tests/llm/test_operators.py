@@ -119,6 +119,23 @@ def test_repeated_lines(documents, empty, texts):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_lines_of_a_family_meet_without_their_leader(spark):
+    # Invented lines: pairs that are about 0.9 similar, and 0.6 to 0.7 to the other pairs.
+    draw = random.Random(3)
+
+    def change(line: str, start: int, n: int) -> str:
+        return line[:start] + "".join(draw.choices("uvwxyz", k=n)) + line[start + n :]
+
+    base = "".join(draw.choices("abcdefghij ", k=400))
+    family = [change(base, draw.randrange(300), 50) for _ in range(40)]
+    lines = [x for line in family for x in (line, change(line, 380, 8))]
+    size = line_dedup.SHINGLE
+    expected = groups({i: {x[j : j + size] for j in range(len(x) - size + 1)} for i, x in enumerate(lines)}, 80)
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    repeated = line_dedup.repeated_lines(documents)
+    assert {r.doc_id: r.kept_doc_id for r in repeated.collect()} == {i: k for i, k in expected.items() if i != k}
+
+
 @pytest.mark.parametrize("max_group", [2_000, 1])
 def test_repeated_passages(documents, empty, texts, monkeypatch, max_group):
     monkeypatch.setattr(repeated_passages, "MAX_GROUP", max_group)
