@@ -22,8 +22,8 @@ from obsflow.llm.components import connected_components
 from obsflow.llm.set_links import across, similar, stars, unsettled
 from obsflow.llm.tables import KeyFilter, written
 
-#: Bytes in a shingle: long enough that unrelated prose shares few.
-SHINGLE = 9
+#: Characters in a shingle: few enough that a small change leaves most of a short line's.
+SHINGLE = 5
 #: Two lines of similarity 0.8 agree in some band with probability 0.98.
 BANDS, ROWS = 8, 4
 #: 64-bit words that tell most unlike lines of up to some hundred characters apart.
@@ -53,13 +53,18 @@ def _lines(
 
 
 def _shingles(
-    hasher: tb.RangeHash, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    hasher: tb.RangeHash, data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """All shingles of some lines, and each line's first; a shorter line is one shingle."""
-    n = np.maximum(ends - starts - SHINGLE + 1, 1)
+    opens = (data & 0xC0) != 0x80  # UTF-8: all bytes but those that continue a character
+    opens[starts] = True
+    before = np.concatenate([[0], np.cumsum(opens)])
+    characters = np.append(np.flatnonzero(opens), np.full(SHINGLE, len(data)))
+    first = before[starts]
+    n = np.maximum(before[ends] - first - SHINGLE + 1, 1)
     cuts = np.concatenate([[0], np.cumsum(n)])
-    at = np.arange(cuts[-1]) + np.repeat(starts - cuts[:-1], n)
-    return hasher.ranges(sums, at, np.minimum(at + SHINGLE, np.repeat(ends, n))), cuts
+    at = np.arange(cuts[-1]) + np.repeat(first - cuts[:-1], n)
+    return hasher.ranges(sums, characters[at], np.minimum(characters[at + SHINGLE], np.repeat(ends, n))), cuts
 
 
 def _bands(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -81,8 +86,8 @@ def _signed_lines(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = tb.RangeHash()
         for batch in batches:
-            for rows, numbers, digests, starts, ends, _, sums in _lines(batch.column(1), hasher):
-                shingles, cuts = _shingles(hasher, sums, starts, ends)
+            for rows, numbers, digests, starts, ends, data, sums in _lines(batch.column(1), hasher):
+                shingles, cuts = _shingles(hasher, data, sums, starts, ends)
                 bands = _bands(shingles, cuts).T
                 # A line that occurs again in the chunk needs no second signature.
                 again = np.ones(len(digests), bool)
@@ -137,7 +142,7 @@ def _members(documents: DataFrame, places: DataFrame) -> DataFrame:
 def _shingle_set(line: pa.Buffer) -> np.ndarray:
     """The sorted distinct shingles of one line."""
     data = np.frombuffer(line, np.uint8)
-    return np.unique(_shingles(_HASHER, _HASHER.sums(data), np.zeros(1, int), np.full(1, len(data)))[0])
+    return np.unique(_shingles(_HASHER, data, _HASHER.sums(data), np.zeros(1, int), np.full(1, len(data)))[0])
 
 
 def _parities(texts: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove, as ``(doc_id, line_no, kept_doc_id, kept_line_no)``.
 
     ``documents`` has ``doc_id`` and ``text``; lines are numbered from 1.
-    Lines are similar when their distinct shingles of nine bytes shared are at
+    Lines are similar when their distinct shingles of five characters shared are at
     least ``percent`` of all theirs.  Of each group of linked lines the one
     in the smallest ``doc_id``, and there the first, is kept.  Lines without a
     word are left alone, as are null and empty texts.

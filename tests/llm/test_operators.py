@@ -105,9 +105,8 @@ def test_repeated_lines(documents, empty, texts):
     for i, text in texts.items():
         for n, line in enumerate((text or "").split("\n"), 1):
             if re.search(SPACE, line):
-                data = line.encode()
                 places[line].append((i, n))
-                sets[line] = {data[j : j + 9] for j in range(max(1, len(data) - 8))}
+                sets[line] = {line[j : j + 5] for j in range(max(1, len(line) - 4))}
     linked = defaultdict(list)
     for line, root in groups(sets, 80).items():
         linked[root] += places[line]
@@ -119,6 +118,16 @@ def test_repeated_lines(documents, empty, texts):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_with_one_changed_character(spark):
+    # Invented lines of 60 characters, in one and in three bytes each.
+    latin = "".join(random.Random(1).sample([chr(c) for c in range(33, 127)], 60))
+    texts = [latin, latin[:30] + " " + latin[31:]]
+    texts += ["".join(chr(0x4E00 + ord(c)) for c in t) for t in texts]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_dedup.repeated_lines(documents).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(1, 0), (3, 2)}
+
+
 def test_lines_of_a_family_meet_without_their_leader(spark):
     # Invented lines: pairs that are about 0.9 similar, and 0.6 to 0.7 to the other pairs.
     draw = random.Random(3)
