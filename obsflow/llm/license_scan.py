@@ -42,7 +42,7 @@ EQUIVALENT_SPELLINGS = (
 
 
 #: Every known licence contains one of these, so a text without them is none.
-MARKS = ("license", "licence", "permission")
+MARKS = ("license", "licence", "permission", "redistribution")
 
 
 def canonical(text: Column) -> Column:
@@ -52,10 +52,12 @@ def canonical(text: Column) -> Column:
     out = F.when(
         out.contains("copyright") | out.contains("©"),
         F.regexp_replace(
-            out, r"(?m)^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d)|©|\(c\)\s*copyright)[^\n]*$", " "
+            out, r"(?m)^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d|\[yyyy)|©|\(c\)\s*copyright)[^\n]*$", " "
         ),
     ).otherwise(out)
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    # Often a line of its own below the copyright.
+    out = F.replace(out, F.lit(" all rights reserved "), F.lit(" "))
     for variant, standard in EQUIVALENT_SPELLINGS:
         out = F.replace(out, F.lit(f" {variant} "), F.lit(f" {standard} "))
     return F.trim(out)

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from obsflow.llm import (
     components,
     decontamination,
     license_scan,
+    license_texts,
     line_dedup,
     ngram_join,
     packing,
@@ -224,6 +226,30 @@ def test_licenses(spark):
     assert {tuple(r) for r in found.collect()} == {(1, None, "MIT"), (2, 2, "MIT")}
 
 
+@pytest.fixture(scope="module")
+def whole_licenses(spark):
+    """What is found in each published text, reflowed and under a made-up copyright."""
+    folder = files("obsflow.llm").joinpath("licenses")
+    texts = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir()}
+    texts["Apache-2.0"] = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some Owner")
+    holder = "Copyright (c) 2020, Some Owner\nAll rights reserved.\n\n"
+    texts |= {"BSD-2-Clause": holder + license_texts._BSD_2, "BSD-3-Clause": holder + license_texts._BSD_3}
+    rows = [(name, text.replace("\n", " \n  ")) for name, text in texts.items()]
+    found = license_scan.find_licenses(
+        spark.createDataFrame(rows, "doc_id string, text string"), license_scan.known_digests(spark)
+    )
+    return {r.doc_id: r.license_id for r in found.where("line_no is null").collect()}
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-1.0", "GPL-2.0", "GPL-3.0"]
+    + ["LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"],
+)
+def test_whole_license_text(whole_licenses, name):
+    assert whole_licenses.get(name) == name
+
+
 def test_benchmark_passages(spark, texts):
     words = re.findall(SPACE, texts[3])[:60]
     changed = words[:30] + ["changed"] + words[31:]
