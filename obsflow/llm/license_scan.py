@@ -3,7 +3,7 @@
 A text and a known licence match when they are equal after normalisation:
 case, punctuation, white space, copyright lines and equivalent spellings do
 not count.  The whole text of a document is looked up, and so is each of its
-lines, which catches one-line notices.  Everything is built-in functions and
+lines, which catches one-line notices, also behind a copyright.  Everything is built-in functions and
 one hash join with the small table of known digests.
 """
 
@@ -45,15 +45,17 @@ EQUIVALENT_SPELLINGS = (
 MARKS = ("license", "licence", "permission", "redistribution")
 
 
+#: The start of a line that states a copyright, in lower case.
+COPYRIGHT = r"^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d|\[yyyy)|©|\(c\)\s*copyright)"
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words separated by single spaces, without copyright lines."""
     out = F.lower(text)
     # Only texts that name a copyright pay for the search of such lines.
     out = F.when(
         out.contains("copyright") | out.contains("©"),
-        F.regexp_replace(
-            out, r"(?m)^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d|\[yyyy)|©|\(c\)\s*copyright)[^\n]*$", " "
-        ),
+        F.regexp_replace(out, rf"(?m){COPYRIGHT}[^\n]*$", " "),
     ).otherwise(out)
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     # Often a line of its own below the copyright.
@@ -82,6 +84,18 @@ def _marked(text: Column) -> Column:
     return reduce(or_, [low.contains(mark) for mark in MARKS])
 
 
+def _after_copyright(line: Column) -> Column:
+    """The line itself or, if it states a copyright, what follows each of its sentences.
+
+    A name may hold a full stop, so the end of the statement isn't known.
+    """
+    sentences = F.split(line, r"(?<=[.;,])\s+")
+    rests = F.transform(
+        sentences, lambda _, i: F.array_join(F.slice(sentences, i + 2, F.size(sentences)), " ")
+    )
+    return F.when(F.rlike(F.lower(line), F.lit(COPYRIGHT)), rests).otherwise(F.array(line))
+
+
 def find_licenses(
     documents: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -91,16 +105,24 @@ def find_licenses(
     number from 1.  Null and empty texts match nothing; equal lines are each
     reported.  ``known`` comes from :func:`known_digests`.
     """
-    whole = F.array(F.struct(F.lit(None).cast("int").alias("line_no"), F.col(text).alias("unit")))
+    unit = F.struct(F.lit(None).cast("int").alias("line_no"), F.col(text).alias("unit"))
     lines = F.transform(
         F.split(F.col(text), "\n"), lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("unit"))
     )
     # A text of one line is looked up once, as a whole.
-    units = F.when(F.col(text).contains("\n"), F.concat(whole, lines)).otherwise(whole)
+    several = F.col(text).contains("\n")
+    units = F.when(several, F.concat(F.array(unit), lines)).otherwise(F.array(unit))
+    one_line = ~F.col("several") | F.col("u.line_no").isNotNull()
+    parts = F.when(one_line, _after_copyright(F.col("u.unit"))).otherwise(F.array("u.unit"))
     return (
         documents.where(_marked(F.col(text)))
-        .select(F.col(doc_id).alias("doc_id"), F.explode(F.filter(units, lambda u: _marked(u["unit"]))).alias("u"))
-        .select("doc_id", "u.line_no", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
+        .select(
+            F.col(doc_id).alias("doc_id"),
+            several.alias("several"),
+            F.explode(F.filter(units, lambda u: _marked(u["unit"]))).alias("u"),
+        )
+        .select("doc_id", "u.line_no", F.explode(F.filter(parts, _marked)).alias("part"))
+        .select("doc_id", "line_no", F.sha2(canonical(F.col("part")), 256).alias("digest"))
         .join(F.broadcast(known), "digest")
         .select("doc_id", "line_no", "license_id")
     )

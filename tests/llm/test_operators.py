@@ -226,6 +226,16 @@ def test_licenses(spark):
     assert {tuple(r) for r in found.collect()} == {(1, None, "MIT"), (2, 2, "MIT")}
 
 
+def test_notice_behind_a_copyright(spark):
+    # Made-up owners.
+    line = "Copyright 2024 Some Owner, Inc. Released under the MIT License. All rights reserved."
+    rows = [(1, line), (2, f"words\n{line}\nwords"), (3, "Copyright 2024 License Owner. No notice.")]
+    found = license_scan.find_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string"), license_scan.known_digests(spark)
+    )
+    assert sorted(map(tuple, found.collect())) == [(1, None, "MIT"), (2, 2, "MIT")]
+
+
 @pytest.fixture(scope="module")
 def whole_licenses(spark):
     """What is found in each published text, reflowed and under a made-up copyright."""
