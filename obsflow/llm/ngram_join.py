@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm import text_batches as tb
 from obsflow.llm.components import connected_components
-from obsflow.llm.set_links import least_overlap, similar
+from obsflow.llm.set_links import across, least_overlap, similar, unsettled
 from obsflow.llm.tables import KeyFilter, written
 
 #: Shingles known as frequent, which the first order puts last: 8 MB at most.
@@ -260,22 +260,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     placed = heads.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
-    # Within a member's documents, pair those outside its main group with all others.
-    main = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"))
-        .where("low < high")
-        .select("key", "main")
-    )
-    mixed = placed.join(main, "key")
-    x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
-    rest = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-        & _may_link("x", "y", percent),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    rest = across(unsettled(placed), _may_link("x", "y", percent))
     groups = connected_components(first.union(linked(rest, "links")))
 
     found = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(

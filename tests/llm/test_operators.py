@@ -22,6 +22,7 @@ from obsflow.llm import (
     pairwise_quality,
     quality_rules,
     repeated_passages,
+    set_links,
     token_counts,
     toxic_passages,
 )
@@ -299,6 +300,12 @@ def test_models_rank_held_out_documents(spark):
         operator.score_documents(documents, operator.train(documents, marked.limit(0))).count()
 
 
+def test_equally_frequent_components_give_one_main(spark):
+    for rows in ([(1, 7, 5), (2, 7, 3), (3, 7, 4)], [(3, 7, 4), (1, 7, 5), (2, 7, 3)]):
+        placed = spark.createDataFrame(rows, "id long, key long, component long")
+        assert {r.main for r in set_links.unsettled(placed).collect()} == {3}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 200)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
