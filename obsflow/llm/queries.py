@@ -19,6 +19,7 @@ from obsflow.llm import (
     ngram_join,
     packing,
     pairwise_quality,
+    periodic_runs,
     quality_rules,
     repeated_passages,
     token_counts,
@@ -127,3 +128,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.near_duplicates(_read(spark, folder, "documents", "doc_id", "text"), percent=90, size=3)
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests.
+
+    ``runs_sha256`` digests all runs, one ``start,length,period`` line each,
+    and ``collapsed_sha256`` the text with one period of each run.
+    """
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(F.expr("transform(runs, r -> struct(r.length, -r.start as start, -r.period as period))"))
+    lines = F.array_join(F.expr("transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))"), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
