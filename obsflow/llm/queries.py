@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a folder.
 
-Each function takes the session and a folder with ``documents.parquet`` and,
-where it needs them, ``labels.parquet`` and ``benchmark.parquet``.
+Each function takes the session and a folder with ``documents.parquet`` or,
+for web archives, ``pages.parquet``.  Where they need them, functions also
+read ``labels.parquet`` and ``benchmark.parquet``.
 Vocabulary files are read from the folder named by TOKENIZER_DIR.
 """
 
@@ -24,7 +25,9 @@ from obsflow.llm import (
     repeated_passages,
     token_counts,
     toxic_passages,
+    web_archives,
 )
+from obsflow.session import run_folder
 
 SEQUENCE_LENGTH = 4096
 
@@ -44,7 +47,7 @@ def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules",
-    )
+    )
 
 
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,4 +148,15 @@ def repetition_report(documents: DataFrame) -> DataFrame:
     ).select(
         "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
-    )
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to WARC archives and list the records read back."""
+    path = run_folder(spark, "archives")
+    pages = _read(spark, folder, "pages", "page_id", "url", "html")
+    web_archives.write_archives(pages.toDF("record_id", "url", "payload"), path)
+    return web_archives.read_records(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
