@@ -22,6 +22,7 @@ from obsflow.llm import (
     pairwise_quality,
     periodic_runs,
     quality_rules,
+    ranked_search,
     repeated_passages,
     token_counts,
     toxic_passages,
@@ -160,3 +161,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = ranked_search.build_index(_read(spark, folder, "documents", "doc_id", "text"))
+    return ranked_search.search(index, _read(spark, folder, "benchmark", "item_id", "text"), 10)
