@@ -28,10 +28,6 @@ RECORD_TYPE = T.ArrayType(
 LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not valid JSON")
-
-
 def _member_text(member):
     if member is None:
         return None
@@ -45,14 +41,13 @@ def _member_text(member):
 def decode_body(body: str | None) -> list[dict] | None:
     """Records of one body, or None when the body is not a JSON array of objects.
 
+    The bare literals NaN, Infinity and -Infinity count as numbers.
     Half a surrogate pair, which no text can hold, becomes U+FFFD.
     """
     if body is None:
         return None
     try:
-        doc = json.loads(
-            body, parse_int=str, parse_float=str, parse_constant=_reject_constant
-        )
+        doc = json.loads(body, parse_int=str, parse_float=str, parse_constant=str)
     except (ValueError, RecursionError):
         return None
     if not isinstance(doc, list) or not all(isinstance(e, dict) for e in doc):

@@ -16,9 +16,9 @@ DAY_FIRST_FORMAT = "dd/MM/yyyy"
 _DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 
 # A signed decimal (digits with an optional point, optionally an exponent),
-# or NaN or Infinity, with optional white space around it.
+# or NaN, Inf or Infinity in any letter case, with optional white space around it.
 _NUMBER_SHAPE = (
-    r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
+    r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -41,7 +41,11 @@ def day_first_date(text: Column | str) -> Column:
 
 
 def parse_value(text: Column | str) -> Column:
-    """Decimal text with a point to a double; NaN and Infinity kept; anything else null."""
+    """Decimal text with a point to a double; anything else null.
+
+    Inf and Infinity in any letter case, with or without a sign, give that
+    infinity.  NaN in any letter case gives NaN; with a sign only ``NaN`` itself does.
+    """
     text = _col(text)
     return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast("double"))
 

@@ -4,13 +4,30 @@ Views named like the input tables are expected: ``raw_observations``,
 ``api_responses`` and ``series_catalog``.
 """
 
+
+def value_sql(column: str) -> str:
+    """Decimal text with a point, or a spelling of infinity or NaN, as a double."""
+    text = f"trim({column}, E' \\t\\n\\r\\f\\x0B')"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({text} AS DOUBLE) "
+        f"WHEN lower({text}) IN ('inf', '+inf', 'infinity', '+infinity') THEN CAST('infinity' AS DOUBLE) "
+        f"WHEN lower({text}) IN ('-inf', '-infinity') THEN CAST('-infinity' AS DOUBLE) "
+        f"WHEN lower({text}) = 'nan' OR {text} IN ('+NaN', '-NaN') THEN CAST('nan' AS DOUBLE) END"
+    )
+
+
+def day_first_date_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+        f"AND substr({column}, 7, 4) <> '0000' "
+        f"THEN CAST(try_strptime({column}, '%d/%m/%Y') AS DATE) END"
+    )
+
+
 # Silver typing: strict dd/MM/yyyy dates and decimal-with-point values.
-TYPED_OBSERVATIONS_SQL = r"""
-SELECT series_code,
-       CASE WHEN regexp_full_match(data, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND substr(data, 7, 4) <> '0000'
-            THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS obs_date,
-       CASE WHEN regexp_full_match(valor, '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*')
-            THEN TRY_CAST(trim(valor) AS DOUBLE) END AS value,
+TYPED_OBSERVATIONS_SQL = f"""
+SELECT series_code, {day_first_date_sql('data')} AS obs_date, {value_sql('valor')} AS value,
        batch_id, line_no, landed_at, data, valor, source_file
 FROM raw_observations
 """
@@ -47,14 +64,6 @@ def normalized_periodicity_sql(column: str) -> str:
     )
 
 
-def day_first_date_sql(column: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({column}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
-        f"AND substr({column}, 7, 4) <> '0000' "
-        f"THEN CAST(try_strptime({column}, '%d/%m/%Y') AS DATE) END"
-    )
-
-
 # Distinct responses with their acceptance: status 200 and a JSON array of objects.
 RESPONSE_OUTCOMES_SQL = r"""
 SELECT *,
@@ -82,10 +91,7 @@ FROM (SELECT * FROM ({RESPONSE_OUTCOMES_SQL}) a WHERE accepted) o,
 VALID_API_RECORDS_SQL = f"""
 SELECT * FROM (
   SELECT response_id, position, series_code, requested_at,
-         CASE WHEN regexp_full_match(data, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr(data, 7, 4) <> '0000'
-              THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS obs_date,
-         CASE WHEN regexp_full_match(valor, '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\\s*')
-              THEN TRY_CAST(trim(valor) AS DOUBLE) END AS value
+         {day_first_date_sql('data')} AS obs_date, {value_sql('valor')} AS value
   FROM ({ACCEPTED_RECORDS_SQL}) r) t
 WHERE obs_date IS NOT NULL AND value IS NOT NULL AND isfinite(value)
 """

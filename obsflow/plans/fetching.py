@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.json_records import decode_records
 from obsflow.operators import requests
 from obsflow.plans.layers import Layout, ingest
-from obsflow.sources.http import Transport, fetch_payloads
+from obsflow.sources.http import FetchError, Transport, fetch_payloads
 from obsflow.sources.tables import read_input, read_table
 
 CATALOG = "series_catalog"
@@ -148,13 +148,18 @@ def landed_responses(payloads: DataFrame) -> DataFrame:
 def fetch_and_ingest(
     spark: SparkSession, catalog: DataFrame, landing: str, as_of: str, layout: Layout, **options
 ) -> DataFrame:
-    """Fetch each series' range, then land its records as CSV and in the database.
+    """Fetch each series' range in retried chunks, then land its records as CSV and in the database.
 
     ``options`` are those of :func:`backfill`.  Payloads are kept in ``landing``,
     so a restart fetches only what is missing and lands every record once.
+    Chunks that no round got fail the run, and the earlier landing stays.
     """
-    backfill(spark, catalog, landing, as_of, **options)
-    return ingest(spark, landed_responses(read_table(spark, landing)), layout)
+    chunks = backfill(spark, catalog, landing, as_of, **options)
+    missing = chunks.where("not landed").first()
+    if missing is not None:
+        raise FetchError(f"{missing['url']}: no accepted answer in {missing['attempts']} tries")
+    payloads = read_table(spark, landing).join(chunks.select(*REQUEST), REQUEST, "left_semi")
+    return ingest(spark, landed_responses(payloads), layout)
 
 
 _URL_SQL = (

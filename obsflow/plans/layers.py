@@ -25,7 +25,9 @@ from obsflow.plans.common_sql import (
     TYPED_OBSERVATIONS_SQL,
     VALID_API_RECORDS_SQL,
     VALID_OBSERVATIONS_SQL,
+    day_first_date_sql,
     exact_mean_sql,
+    value_sql,
 )
 from obsflow.session import run_folder
 from obsflow.sources import jdbc
@@ -79,6 +81,10 @@ class Layout:
     def landing(self) -> str:
         return f"{self.root}/landing/api_records"
 
+    @property
+    def payloads(self) -> str:
+        return f"{self.root}/landing/payloads"
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/observations"
@@ -112,9 +118,10 @@ class Layout:
         return f"{self.root}/silver/catalog"
 
     @staticmethod
-    def fresh(spark: SparkSession, name: str) -> "Layout":
+    def fresh(spark: SparkSession, name: str, jdbc_url: str | None = None) -> "Layout":
+        """New folders for one run, and the database at ``jdbc_url`` or else an embedded one."""
         root = run_folder(spark, name)
-        return Layout(root=root, jdbc_url=jdbc.embedded_url(root.rsplit("/", 1)[-1].replace("-", "_")))
+        return Layout(root=root, jdbc_url=jdbc_url or jdbc.embedded_url(root.rsplit("/", 1)[-1].replace("-", "_")))
 
 
 # --- jobs ----------------------------------------------------------------------
@@ -257,9 +264,9 @@ def start_current_silver(spark: SparkSession, raw: DataFrame, layout: Layout) ->
 
 # --- queries over an input folder -------------------------------------------
 
-def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_landing(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
     """Decode accepted API responses into records, landed as CSV and copied to a database table."""
-    layout = Layout.fresh(spark, "ingest")
+    layout = Layout.fresh(spark, "ingest", jdbc_url)
     return ingest(spark, read_input(spark, folder, "api_responses"), layout)
 
 
@@ -299,9 +306,9 @@ GROUP BY ALL
 """
 
 
-def serve_gold(spark: SparkSession, folder: str) -> DataFrame:
+def serve_gold(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
     """Load Gold yearly means into a JDBC serving table after a preview; return the table."""
-    layout = Layout.fresh(spark, "serve")
+    layout = Layout.fresh(spark, "serve", jdbc_url)
     raw = read_input(spark, folder, "raw_observations")
     gold = gold_job(spark, current.current_from_raw(raw), layout)
     return serve(spark, gold, layout)
@@ -310,9 +317,9 @@ def serve_gold(spark: SparkSession, folder: str) -> DataFrame:
 SERVE_GOLD_SQL = GOLD_YEARLY_MEAN_SQL
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
     """Whole chain over API responses and earlier landings; returns the rebuilt Gold table."""
-    layout = Layout.fresh(spark, "refresh")
+    layout = Layout.fresh(spark, "refresh", jdbc_url)
     return full_refresh_job(
         spark,
         read_input(spark, folder, "api_responses"),
@@ -356,10 +363,7 @@ def catalog_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 API_SILVER_SQL = f"""
 SELECT response_id, position, series_code, requested_at,
-       CASE WHEN regexp_full_match(data, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr(data, 7, 4) <> '0000'
-            THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS obs_date,
-       CASE WHEN regexp_full_match(valor, '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\\s*')
-            THEN TRY_CAST(trim(valor) AS DOUBLE) END AS value
+       {day_first_date_sql('data')} AS obs_date, {value_sql('valor')} AS value
 FROM ({ACCEPTED_RECORDS_SQL}) r
 """
 

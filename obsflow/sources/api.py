@@ -7,6 +7,8 @@ complete JSON array of objects.  A response landed twice repeats its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,11 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+def accepted_records(responses: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of every accepted response, with its 1-based position.
 
-    Columns: response_id, series_code, requested_at, position, data, valor.
+    Columns: response_id, series_code, requested_at, position, data, valor, then
+    the columns of the response named in ``keep``.
     ``dedupe=False`` skips collapsing repeated responses, for callers whose
     result does not change when a response is counted twice.
     """
@@ -51,6 +54,7 @@ def accepted_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:
         "response_id",
         "series_code",
         "requested_at",
+        *keep,
         F.posexplode("records").alias("_pos", "_rec"),
     ).select(
         "response_id",
@@ -59,6 +63,7 @@ def accepted_records(responses: DataFrame, dedupe: bool = True) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("position"),
         F.col("_rec.data").alias("data"),
         F.col("_rec.valor").alias("valor"),
+        *keep,
     )
 
 

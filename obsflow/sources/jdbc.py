@@ -7,6 +7,8 @@ connection, so ``num_partitions`` bounds the load on the database.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # An embedded in-memory database that lives inside the Spark driver process.
@@ -41,11 +43,42 @@ def write_jdbc(
     writer.save()
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:
-    return (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .options(**options)
-        .load()
-    )
+def _key_range(spark: SparkSession, url: str, table: str, column: str, options: dict[str, str]) -> tuple | None:
+    """The least and greatest value of an indexed numeric column, found by the database."""
+    query = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {table}'
+    row = spark.read.format("jdbc").option("url", url).option("query", query).options(**options).load().first()
+    return None if row is None or row[0] is None else (row[0], row[1])
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    num_partitions: int = 8,
+    **options: str,
+) -> DataFrame:
+    """The rows of a database table, each read once.
+
+    With ``partition_column``, an integer column, tasks read equal ranges of
+    its values side by side, at most ``num_partitions`` at a time.  Rows where
+    it is null come with the first range.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options)
+    bounds = _key_range(spark, url, table, partition_column, options) if partition_column else None
+    if bounds:
+        reader = reader.options(
+            partitionColumn=partition_column, lowerBound=str(bounds[0]), upperBound=str(bounds[1] + 1),
+            numPartitions=str(num_partitions),
+        )
+    return reader.load()
+
+
+def add_missing(df: DataFrame, url: str, table: str, keys: Sequence[str], scope: str, **options: str) -> None:
+    """Append the rows of ``df`` whose ``keys`` the table lacks.
+
+    Only table rows that meet the condition ``scope`` are compared.  Repeating
+    the call after a stop adds the rest and no row twice.
+    """
+    present = read_jdbc(df.sparkSession, url, table, **options).where(scope).select(*keys)
+    write_jdbc(df.join(present, list(keys), "left_anti").select(*df.columns), url, table, mode="append", **options)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from obsflow.operators.requests import chunked_request_plan, request_plan
-from obsflow.sources.http import fetch_payloads
+from obsflow.sources.http import FetchError, fetch_payloads
 
 
 def _catalog(spark, codes=(11, 433)):
@@ -159,8 +159,10 @@ def test_restarted_fetch_lands_each_record_once(spark, tmp_path):
     landing, catalog = str(tmp_path / "payloads"), _catalog(spark, (1, 2))
     layout = Layout.fresh(spark, "fetch_test")
     options = dict(transport=_slow_to_answer, days=30, chunk=31)
-    first = fetch_and_ingest(spark, catalog, landing, "2026-12-31", layout, max_rounds=1, **options)
-    assert {r.series_code for r in first.collect()} == {1}
+    with pytest.raises(FetchError):
+        fetch_and_ingest(spark, catalog, landing, "2026-12-31", layout, max_rounds=1, **options)
+    # An earlier day's answers stay among the payloads and don't land again.
+    fetch_and_ingest(spark, _catalog(spark, (1,)), landing, "2026-12-30", layout, max_rounds=3, **options)
     fetch_and_ingest(spark, catalog, landing, "2026-12-31", layout, max_rounds=3, **options)
     expected = [(s, d, v) for s in (1, 2) for d, v in (("01/12/2026", "1.50"), ("02/12/2026", "1.60"))]
     from obsflow.plans.layers import RECORD_SCHEMA

@@ -44,7 +44,10 @@ VALUES = [
     ("", None),
     ("abc", None),
     ("1.5d", None),
-    ("inf", None),
+    *[(t, math.inf) for t in ("inf", "Inf", "+INF", " infinity ", "+Infinity", "INFINITY")],
+    *[(t, -math.inf) for t in ("-inf", "-Inf", "-INFINITY")],
+    *[(t, math.nan) for t in ("nan", "NAN", " nAn ", "+NaN", "-NaN")],
+    *[(t, None) for t in ("+nan", "-NAN", "infinit", "in f", "nano")],
     ("0x10", None),
     ("ERRO: valor indisponível", None),
     (None, None),
@@ -113,7 +116,7 @@ def test_decode_body_keeps_number_text():
         '[{"data": "01/01/2025", "valor": "1"},',
         '[{"data": "01/01/2025"}] trailing',
         "<html><body>500</body></html>",
-        '[{"valor": NaN}]',
+        '[{"valor": NAN}]',
         "",
         None,
     ],
@@ -122,5 +125,10 @@ def test_decode_body_rejects(body):
     assert decode_body(body) is None
 
 
+def test_decode_body_takes_bare_constants_as_numbers():
+    body = '[{"valor": NaN}, {"valor": -Infinity, "data": Infinity}]'
+    assert decode_body(body) == [{"data": None, "valor": "NaN"}, {"data": "Infinity", "valor": "-Infinity"}]
+
+
 def test_decode_body_empty_array():
     assert decode_body(" [] ") == []
