@@ -1,8 +1,8 @@
-"""Revisions: observation dates whose valid landed value changed between landings."""
+"""Revisions: landed values that changed later, and the full history of known values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.operators.silver import valid_rows
@@ -54,3 +54,29 @@ def revision_summary(typed: DataFrame) -> DataFrame:
         F.count_if(revised).alias("n_revised"),
         F.max(relative).alias("max_rel_revision"),
     )
+
+
+def value_spans(typed: DataFrame) -> DataFrame:
+    """Every value an observation has had, and when it was the known one.
+
+    At any instant the known value is that of the latest valid landing up to
+    then; ties go to the greater batch_id, then line_no.  One row per longest
+    span with the same value: series_code, obs_date, value, ``known_from`` and
+    ``known_to``, the landing that replaced it (null for the last span).  A value
+    that returns after another one starts a new span.
+    """
+    key = ["series_code", "obs_date"]
+    landings = valid_rows(typed).groupBy(*key, "landed_at").agg(
+        F.max(F.struct("batch_id", "line_no", "value")).getField("value").alias("value")
+    )
+    w = Window.partitionBy(*key).orderBy("landed_at")
+    changes = landings.withColumn("_before", F.lag("value").over(w)).where("_before is null or value != _before")
+    return changes.select(
+        *key, "value", F.col("landed_at").alias("known_from"), F.lead("landed_at").over(w).alias("known_to")
+    )
+
+
+def known_at(spans: DataFrame, instant: Column) -> DataFrame:
+    """The state that :func:`value_spans` records for an instant: series_code, obs_date, value."""
+    known = (F.col("known_from") <= instant) & (F.col("known_to").isNull() | (F.col("known_to") > instant))
+    return spans.where(known).select("series_code", "obs_date", "value")

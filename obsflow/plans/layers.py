@@ -105,6 +105,10 @@ class Layout:
     def current(self) -> str:
         return f"{self.root}/silver/current"
 
+    @property
+    def vintages(self) -> str:
+        return f"{self.root}/silver/vintages"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold/yearly_mean"
