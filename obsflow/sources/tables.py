@@ -76,7 +76,7 @@ def write_table(
     writer.save(path)
 
 
-def _among(updates: DataFrame, column: str) -> Column:
+def among(updates: DataFrame, column: str) -> Column:
     """Whether ``column`` has a value that it has in ``updates`` too, as a literal filter."""
     values = [row[0] for row in updates.select(column).distinct().collect()]
     found = F.col(column).isin([v for v in values if v is not None])
@@ -149,7 +149,7 @@ def merge_latest(
         updates = updates.select(*columns).checkpoint(eager=True)
         # The partitions they name are few, and as literals they prune the scan.
         for column in partition_by:
-            current = current.where(_among(updates, column))
+            current = current.where(among(updates, column))
     carry = [c for c in columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry]))
     merged = (

@@ -209,16 +209,16 @@ def test_ingest_keeps_number_text_in_csv_and_database(spark):
 
 
 def test_upsert_reads_only_the_partitions_it_touches(spark, tmp_path):
-    from obsflow.sources.tables import _among
+    from obsflow.sources.tables import among
 
     path = str(tmp_path / "current")
     rows = spark.createDataFrame([(1, 2020), (2, 2021), (3, None)], "k long, part int")
     write_table(rows, path, partition_by=("part",))
     for values, expected in (([2021], [2]), ([2020, None], [1, 3]), ([], [])):
         updates = spark.createDataFrame([(v,) for v in values], "part int")
-        kept = read_table(spark, path).where(_among(updates, "part"))
+        kept = read_table(spark, path).where(among(updates, "part"))
         assert sorted(r.k for r in kept.collect()) == expected
-    pruned = read_table(spark, path).where(_among(spark.createDataFrame([(2021,)], "part int"), "part"))
+    pruned = read_table(spark, path).where(among(spark.createDataFrame([(2021,)], "part int"), "part"))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "2021" in plan.split("PartitionFilters:")[1].split("]")[0]
 
