@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from obsflow.functions.json_records import decode_records
 from obsflow.operators import requests
 from obsflow.plans.layers import Layout, ingest
 from obsflow.sources.http import FetchError, Transport, fetch_payloads
-from obsflow.sources.tables import read_input, read_table
+from obsflow.sources.tables import read_input, read_table, table_or_none
 
 CATALOG = "series_catalog"
 
@@ -71,16 +70,6 @@ def refetch_pending(
 REQUEST = ["series_code", "date_from", "date_to"]
 
 
-def _payloads(spark: SparkSession, landing: str) -> DataFrame | None:
-    """The landing table of earlier rounds, if any round was written."""
-    try:
-        return read_table(spark, landing)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _tries(payloads: DataFrame) -> DataFrame:
     """Per request: how often it was sent, the last status, and whether it landed."""
     return payloads.groupBy(*REQUEST).agg(
@@ -116,7 +105,7 @@ def backfill(
     status = F.col("http_status")
     accepted = F.coalesce(status == 200, F.lit(False)) & decode_records(F.when(status == 200, F.col("body"))).isNotNull()
     while True:
-        payloads = _payloads(spark, landing)
+        payloads = table_or_none(spark, landing)
         if payloads is None:
             last_round, pending = 0, plan.withColumn("attempt", F.lit(1))
         else:

@@ -11,6 +11,7 @@ import os
 import uuid
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +89,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def table_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        return read_table(spark, path, fmt)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a folder of CSV part files with a header row.
 
@@ -128,20 +139,23 @@ def merge_latest(
     path: str,
     updates: DataFrame,
     keys: tuple[str, ...],
-    order: tuple[str, ...],
+    order: tuple[str, ...] = (),
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
 ) -> None:
     """Upsert ``updates`` into the table at ``path``: per key the greatest ``order`` tuple wins.
 
-    Merging the same updates again leaves the table unchanged.  With
+    On equal order, or without one, an update wins.  A table that doesn't exist
+    yet is created.  Merging the same updates again leaves the table unchanged.  With
     ``partition_by`` (columns of both the table and the updates, and part of
     every key's identity) only the partitions the updates touch are read,
     merged and replaced; the rest of the table is left as it is.  The merged
     rows are checkpointed to the session's checkpoint folder before they are
     written, so the write never reads the files it replaces.
     """
-    current = read_table(spark, path, fmt)
+    current = table_or_none(spark, path, fmt)
+    if current is None:
+        current = spark.createDataFrame([], updates.schema)
     columns = current.columns
     if partition_by:
         # The updates are used twice (to find the touched partitions and to
@@ -151,10 +165,10 @@ def merge_latest(
         for column in partition_by:
             current = current.where(among(updates, column))
     carry = [c for c in columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry]))
+    best = F.max(F.struct(*[F.col(c) for c in order], F.col("_update"), *[F.col(c) for c in carry]))
     merged = (
-        current.select(*columns)
-        .unionByName(updates.select(*columns))
+        current.select(*columns, F.lit(False).alias("_update"))
+        .unionByName(updates.select(*columns, F.lit(True).alias("_update")))
         .groupBy(*keys)
         .agg(best.alias("_best"))
         .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *carry)])

@@ -4,7 +4,6 @@ Streams read landed tables as file sources, keep their progress in a
 checkpoint folder and resume from it after a stop.  Append-only results use
 Spark's file sink, which commits each micro-batch exactly once.  Results
 that are revised as data arrives (current values, yearly means, hourly
-counts, alerts) are written by :mod:`obsflow.streaming.sinks` as a change log
-with one folder per micro-batch, replaced if the batch is replayed, and read
-back as the latest row per key.
+counts, alerts) are tables with one row per key, into which
+:mod:`obsflow.streaming.sinks` merges each micro-batch.
 """

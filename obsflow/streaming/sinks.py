@@ -1,60 +1,37 @@
-"""Change-log sink for streams whose rows are revised as data arrives.
+"""Tables that a stream keeps up to date, with one row per key.
 
-Each micro-batch writes its changed rows to ``<path>/epoch=<id>``.  A replayed
-micro-batch (after a failure between the write and the checkpoint commit)
-overwrites its own folder, so every batch lands once.  Reading takes, per
-key, the row of the latest epoch.  Where Delta Lake is installed the same
-changes can be merged into a Delta table instead.
+Each micro-batch is merged into the table by key, so a replayed one changes
+nothing.  Parquet partitions are replaced one after the other; where readers must
+never meet a half-merged batch, use ``fmt='delta'``, which commits it at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsflow.sources.tables import merge_latest, table_or_none
 
-class EpochChangeSink:
-    """A ``foreachBatch`` target that writes each micro-batch into its own epoch folder."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+class KeyedTableSink:
+    """A ``foreachBatch`` target: per key the row with the greatest ``order`` stays.
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
-
-
-def read_latest(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType
-) -> DataFrame:
-    """The latest row per key over all epochs written by :class:`EpochChangeSink`."""
-    with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    try:
-        changes = spark.read.schema(with_epoch).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    others = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*others), F.col("epoch"))
-    return changes.groupBy(*keys).agg(latest.alias("_row")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in others]
-    ).select(*schema.fieldNames())
-
-
-def compact_changes(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, target: str
-) -> DataFrame:
-    """Write the latest row per key of a change log as a plain table at ``target``.
-
-    Readers of a long-running stream can then read one row per key instead of
-    resolving every epoch.  ``target`` must differ from ``path``; the change
-    log itself is left as it is.
+    Without ``order`` the row of the latest micro-batch stays.
     """
-    from obsflow.sources.tables import read_table, write_table
 
-    write_table(read_latest(spark, path, keys, schema), target)
-    return read_table(spark, target)
+    def __init__(
+        self, path: str, keys: Sequence[str], order: Sequence[str] = (), partition_by: Sequence[str] = (), fmt: str = "parquet"
+    ):
+        self.path, self.fmt = path, fmt
+        self.keys, self.order, self.partition_by = tuple(keys), tuple(order), tuple(partition_by)
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        merge_latest(batch.sparkSession, self.path, batch, self.keys, self.order, self.fmt, self.partition_by)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The table of a :class:`KeyedTableSink`; no rows if nothing was written yet."""
+    table = table_or_none(spark, path, fmt)
+    return spark.createDataFrame([], schema) if table is None else table.select(*schema.fieldNames())

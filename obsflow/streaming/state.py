@@ -1,102 +1,20 @@
-"""Per-group state functions for ``applyInPandasWithState``.
+"""The state function of revision alerts, for ``applyInPandasWithState``.
 
-Groups are (series, year), so each group's state is bounded by the calendar,
-not by the data: at most one current value per day of the year, or the
-records that have carried each day of the year.
+A group is one observation, a series and a date.  Its state holds the records
+that have carried it, so no series fills one state row however long it is.
+Times are microseconds since 1970, free of any session time zone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, localcontext
 
 import pandas as pd
 from pyspark.sql import types as T
 
-# --- yearly mean of current values --------------------------------------------
-
-YEAR_STATE = T.StructType(
-    [
-        T.StructField("dates", T.ArrayType(T.DateType())),
-        T.StructField("ats", T.ArrayType(T.TimestampType())),
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("positions", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-YEAR_OUTPUT = T.StructType(
-    [
-        T.StructField("series_code", T.LongType()),
-        T.StructField("ano", T.IntegerType()),
-        T.StructField("media_valor", T.DoubleType()),
-        T.StructField("n_obs", T.LongType()),
-    ]
-)
-
-_SCALE = Decimal("1e-18")
-_LIMIT = Decimal("1e20")
-
-
-def exact_mean(values: list[float]) -> float:
-    """Mean of an exact sum where 18 decimals hold every value, as in batch Gold."""
-    with localcontext() as ctx:
-        ctx.prec = 60
-        try:
-            parts = [Decimal(repr(v)).quantize(_SCALE, rounding=ROUND_HALF_UP) for v in values]
-        except InvalidOperation:
-            return sum(values) / len(values)
-        total = sum(parts, Decimal(0))
-        held = all(float(p) == v and abs(p) < _LIMIT for p, v in zip(parts, values, strict=True))
-        return (float(total) if held and abs(total) < _LIMIT else sum(values)) / len(values)
-
-
-def update_yearly_mean(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new valid records of one (series_code, ano) into its current values and emit the mean.
-
-    Per date the record with the greatest (requested_at, response_id,
-    position) is current, so a revised value replaces the earlier one.
-    """
-    current: dict = {}
-    if state.exists:
-        dates, ats, ids, positions, values = state.get
-        for d, a, i, p, v in zip(dates, ats, ids, positions, values):
-            current[d] = (pd.Timestamp(a), i, p, v)
-    for batch in batches:
-        for d, a, i, p, v in zip(
-            batch["obs_date"], batch["requested_at"], batch["response_id"], batch["position"], batch["value"]
-        ):
-            candidate = (pd.Timestamp(a), int(i), int(p), float(v))
-            held = current.get(d)
-            if held is None or candidate[:3] > held[:3]:
-                current[d] = candidate
-    dates = sorted(current)
-    state.update(
-        (
-            dates,
-            [current[d][0].to_pydatetime() for d in dates],
-            [current[d][1] for d in dates],
-            [current[d][2] for d in dates],
-            [current[d][3] for d in dates],
-        )
-    )
-    values = [current[d][3] for d in dates]
-    yield pd.DataFrame(
-        {
-            "series_code": [key[0]],
-            "ano": [key[1]],
-            "media_valor": [exact_mean(values)],
-            "n_obs": [len(values)],
-        }
-    )
-
-
-# --- revision alerts --------------------------------------------------------
-
 ALERT_STATE = T.StructType(
     [
-        T.StructField("dates", T.ArrayType(T.DateType())),
-        T.StructField("ats", T.ArrayType(T.TimestampType())),
+        T.StructField("ats", T.ArrayType(T.LongType())),
         T.StructField("ids", T.ArrayType(T.LongType())),
         T.StructField("positions", T.ArrayType(T.IntegerType())),
         T.StructField("values", T.ArrayType(T.DoubleType())),
@@ -106,13 +24,13 @@ ALERT_STATE = T.StructType(
 
 ALERT_CHANGES = T.StructType(
     [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
         T.StructField("series_code", T.LongType()),
         T.StructField("obs_date", T.DateType()),
+        T.StructField("response_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
         T.StructField("old_value", T.DoubleType()),
         T.StructField("new_value", T.DoubleType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_micros", T.LongType()),
         T.StructField("is_alert", T.BooleanType()),
     ]
 )
@@ -120,66 +38,35 @@ ALERT_CHANGES = T.StructType(
 _NONE = float("nan")
 
 
-def _same_emission(a: float, b: float) -> bool:
-    return a == b or (a != a and b != b)
-
-
 def update_revision_alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Recompute the alerts of one (series_code, year) after new records arrive.
+    """Find the alerts of one (series_code, obs_date) again after new records arrive.
 
-    Per observation date, records are ordered by (requested_at, response_id,
-    position); a record is an alert when its value differs from the previous
-    record's.  A late record can create or cancel alerts of records already
-    emitted, so records whose alert changed are emitted again, with
-    ``is_alert`` false for a cancelled alert.  ``emitted`` remembers each
-    record's last emitted old value (NaN for none).
+    Records are ordered by (requested_micros, response_id, position); a record
+    is an alert when its value differs from that of the one before.  A late
+    record can create or cancel alerts of records already emitted, so records whose
+    alert changed are emitted again, with ``is_alert`` false for a cancelled
+    one.  ``emitted`` remembers each record's last emitted old value (NaN for none).
     """
-    history: dict = {}
+    history = {}
     if state.exists:
-        for d, a, i, p, v, e in zip(*state.get):
-            history[(d, int(i), int(p))] = [pd.Timestamp(a), float(v), float(e)]
-    touched = set()
+        for at, response, position, value, emitted in zip(*state.get, strict=True):
+            history[int(at), int(response), int(position)] = [float(value), float(emitted)]
     for batch in batches:
-        for d, a, i, p, v in zip(
-            batch["obs_date"], batch["requested_at"], batch["response_id"], batch["position"], batch["value"]
-        ):
-            history.setdefault((d, int(i), int(p)), [pd.Timestamp(a), float(v), _NONE])
-            touched.add(d)
-    order = sorted(history, key=lambda k: (k[0], history[k][0], k[1], k[2]))
+        columns = (batch[c] for c in ("requested_micros", "response_id", "position", "value"))
+        for at, response, position, value in zip(*columns, strict=True):
+            history.setdefault((int(at), int(response), int(position)), [float(value), _NONE])
+    order = sorted(history)
     changes = []
-    previous_date, previous_value = None, None
-    for k in order:
-        d, rid, pos = k
-        at, value, emitted = history[k]
-        if d != previous_date:
-            previous_date, previous_value = d, None
-        if d in touched:
-            old = previous_value if previous_value is not None and previous_value != value else _NONE
-            if not _same_emission(old, emitted):
-                changes.append((rid, pos, d, old, value, at))
-                history[k][2] = old
-        previous_value = value
-    state.update(
-        (
-            [k[0] for k in order],
-            [history[k][0].to_pydatetime() for k in order],
-            [k[1] for k in order],
-            [k[2] for k in order],
-            [history[k][1] for k in order],
-            [history[k][2] for k in order],
-        )
-    )
+    before = None
+    for record in order:
+        value, emitted = history[record]
+        old = before if before is not None and before != value else _NONE
+        if old != emitted and not (old != old and emitted != emitted):
+            changes.append((*key, *record[1:], None if old != old else old, value, record[0], old == old))
+            history[record][1] = old
+        before = value
+    rows = [(*record, *history[record]) for record in order]
+    state.update(tuple(list(column) for column in zip(*rows, strict=True)))
     if changes:
-        alert = [c[3] == c[3] for c in changes]
-        yield pd.DataFrame(
-            {
-                "response_id": [c[0] for c in changes],
-                "position": pd.array([c[1] for c in changes], dtype="int32"),
-                "series_code": [key[0]] * len(changes),
-                "obs_date": [c[2] for c in changes],
-                "old_value": pd.array([c[3] if a else None for c, a in zip(changes, alert)], dtype="Float64"),
-                "new_value": [c[4] for c in changes],
-                "requested_at": [c[5] for c in changes],
-                "is_alert": alert,
-            }
-        )
+        found = pd.DataFrame(changes, columns=ALERT_CHANGES.fieldNames())
+        yield found.astype({"position": "int32", "old_value": "Float64"})

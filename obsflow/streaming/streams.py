@@ -17,16 +17,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from obsflow.operators.current import KEY
 from obsflow.plans.common_sql import (
     CURRENT_API_VALUES_SQL,
     RESPONSE_OUTCOMES_SQL,
     VALID_API_RECORDS_SQL,
     exact_mean_sql,
 )
+from obsflow.plans.updates import refresh_years
 from obsflow.session import run_folder
 from obsflow.sources.api import accepted_records, valid_typed_records, with_outcome
 from obsflow.streaming import state
-from obsflow.streaming.sinks import EpochChangeSink, read_latest
+from obsflow.streaming.sinks import KeyedTableSink, read_keyed
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -42,6 +44,15 @@ CURRENT_VALUES = T.StructType(
     ]
 )
 
+YEARLY_MEANS = T.StructType(
+    [
+        T.StructField("series_code", T.LongType()),
+        T.StructField("ano", T.IntegerType()),
+        T.StructField("media_valor", T.DoubleType()),
+        T.StructField("n_obs", T.LongType()),
+    ]
+)
+
 HOURLY_FETCHES = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -100,46 +111,51 @@ def bronze_stream(raw: DataFrame, sink: str, checkpoint: str, available_now: boo
     return _start(writer, checkpoint, available_now)
 
 
+#: Of several records for an observation, the current one has the greatest of these.
+RECORD_ORDER = ("updated_at", "response_id", "position")
+
+
+def _valid_records(responses: DataFrame) -> DataFrame:
+    """Valid records with the columns of :data:`CURRENT_VALUES` and their year.
+
+    A response may occur twice: what is done with its records doesn't change by that.
+    """
+    return valid_typed_records(accepted_records(responses, dedupe=False)).select(
+        "series_code", "obs_date", "value", F.col("requested_at").alias("updated_at"), "response_id", "position",
+        F.year("obs_date").alias("obs_year"),
+    )
+
+
 def current_values_stream(
     responses: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the current value per (series_code, obs_date), upserting changed keys per batch.
+    """Keep the current value per (series_code, obs_date) in a table, upserting changed keys.
 
     The latest (requested_at, response_id, position) wins, which is the same
-    whatever order responses arrive in; a repeated response changes nothing.
+    whatever order responses arrive in.  The table is all the state there is: a
+    new checkpoint may go on with an old table.
     """
-    records = valid_typed_records(accepted_records(responses, dedupe=False))
-    best = F.max(F.struct("requested_at", "response_id", "position", "value"))
-    current = records.groupBy("series_code", "obs_date").agg(best.alias("_c")).select(
-        "series_code",
-        "obs_date",
-        F.col("_c.value").alias("value"),
-        F.col("_c.requested_at").alias("updated_at"),
-        F.col("_c.response_id").alias("response_id"),
-        F.col("_c.position").alias("position"),
-    )
-    writer = current.writeStream.outputMode("update").foreachBatch(EpochChangeSink(sink))
-    return _start(writer, checkpoint, available_now)
+    table = KeyedTableSink(sink, KEY, RECORD_ORDER, ("obs_year",))
+    return _start(_valid_records(responses).writeStream.foreachBatch(table), checkpoint, available_now)
 
 
 def yearly_mean_stream(
     responses: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain each series' yearly mean of current values; a revision replaces its date's value."""
-    records = valid_typed_records(accepted_records(responses, dedupe=False)).select(
-        "series_code",
-        F.year("obs_date").alias("ano"),
-        "obs_date",
-        "requested_at",
-        "response_id",
-        "position",
-        "value",
-    )
-    means = records.groupBy("series_code", "ano").applyInPandasWithState(
-        state.update_yearly_mean, state.YEAR_OUTPUT, state.YEAR_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = means.writeStream.outputMode("update").foreachBatch(EpochChangeSink(sink))
-    return _start(writer, checkpoint, available_now)
+    """Maintain each series' yearly mean of current values; a revision replaces its date's value.
+
+    Current values are kept in ``<sink>/current``.  Each micro-batch computes
+    the years it touches again, in ``<sink>/yearly``.
+    """
+    table = KeyedTableSink(f"{sink}/current", KEY, RECORD_ORDER, ("obs_year",))
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        records = batch.checkpoint(eager=True)
+        if not records.isEmpty():
+            table(records, epoch_id)
+            refresh_years(batch.sparkSession, table.path, f"{sink}/yearly", records)
+
+    return _start(_valid_records(responses).writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def fetch_error_rate_stream(
@@ -158,7 +174,7 @@ def fetch_error_rate_stream(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "attempts", "failures", "timeouts",
     )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(EpochChangeSink(sink))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(KeyedTableSink(sink, ("window_start",)))
     return _start(writer, checkpoint, available_now)
 
 
@@ -166,36 +182,36 @@ def revision_alert_stream(
     responses: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Alert on every record that changes the value last seen for its series and date."""
-    records = valid_typed_records(accepted_records(responses, dedupe=False)).select(
-        "series_code", F.year("obs_date").alias("ano"), "obs_date", "requested_at", "response_id",
-        "position", "value",
+    records = _valid_records(responses).select(
+        *KEY, F.unix_micros("updated_at").alias("requested_micros"), "response_id", "position", "value"
     )
-    alerts = records.groupBy("series_code", "ano").applyInPandasWithState(
+    alerts = records.groupBy(*KEY).applyInPandasWithState(
         state.update_revision_alerts, state.ALERT_CHANGES, state.ALERT_STATE, "update",
         GroupStateTimeout.NoTimeout,
     )
-    writer = alerts.writeStream.outputMode("update").foreachBatch(EpochChangeSink(sink))
+    table = KeyedTableSink(sink, ("response_id", "position"), partition_by=("obs_year",))
+    writer = alerts.withColumn("obs_year", F.year("obs_date")).writeStream.outputMode("update").foreachBatch(table)
     return _start(writer, checkpoint, available_now)
 
 
 # --- final results ---------------------------------------------------------------
 
 def read_current_values(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, ("series_code", "obs_date"), CURRENT_VALUES)
+    return read_keyed(spark, sink, CURRENT_VALUES)
 
 
 def read_yearly_means(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, ("series_code", "ano"), state.YEAR_OUTPUT)
+    return read_keyed(spark, f"{sink}/yearly", YEARLY_MEANS)
 
 
 def read_hourly_fetches(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, ("window_start",), HOURLY_FETCHES)
+    return read_keyed(spark, sink, HOURLY_FETCHES)
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    latest = read_latest(spark, sink, ("response_id", "position"), state.ALERT_CHANGES)
-    return latest.where("is_alert").select(
-        "series_code", "obs_date", "old_value", "new_value", "response_id", "position", "requested_at"
+    return read_keyed(spark, sink, state.ALERT_CHANGES).where("is_alert").select(
+        "series_code", "obs_date", "old_value", "new_value", "response_id", "position",
+        F.timestamp_micros("requested_micros").alias("requested_at"),
     )
 
 

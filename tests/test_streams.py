@@ -1,7 +1,9 @@
 """Streams resume after a stop and end with the batch result, whatever the arrival order."""
 
+import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from obsflow.operators.requests import response_outcomes
 from obsflow.sources.api import accepted_records
 from obsflow.sources.tables import read_input
-from obsflow.streaming import streams
+from obsflow.streaming import state, streams
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
 
@@ -99,40 +101,41 @@ def test_revision_alert_stream(spark, data_dir, tmp_path, reverse):
     assert_same_rows(rows_of(streams.read_alerts(spark, sink)), expected)
 
 
-def test_revision_alerts_late_record_cancels_alert(spark, tmp_path):
+def test_revision_alerts_late_record_cancels_alert():
     """A late record between two values moves the alert to itself."""
-    import datetime as dt
-
-    from obsflow.streaming import state
 
     class State:
-        def __init__(self):
-            self.exists, self.get = False, None
+        exists, get = False, None
 
         def update(self, value):
             self.exists, self.get = True, value
 
-    import pandas as pd
+    held, key = State(), (7, dt.date(2025, 1, 1))
 
-    s = State()
-    t = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
-    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
-    first = pd.DataFrame({"obs_date": [day, day, other], "requested_at": [t[0], t[2], t[0]],
-                          "response_id": [1, 3, 1], "position": [1, 1, 2], "value": [1.0, 2.0, 9.0]})
-    out1 = pd.concat(list(state.update_revision_alerts((7, 2025), iter([first]), s)))
-    assert list(zip(out1.response_id, out1.is_alert)) == [(3, True)]
-    late = pd.DataFrame({"obs_date": [day], "requested_at": [t[1]], "response_id": [2], "position": [1], "value": [2.0]})
-    out2 = pd.concat(list(state.update_revision_alerts((7, 2025), iter([late]), s)))
-    assert sorted(zip(out2.response_id, out2.is_alert)) == [(2, True), (3, False)]
+    def arrive(*records):
+        batch = pd.DataFrame(records, columns=["requested_micros", "response_id", "position", "value"])
+        changes = list(state.update_revision_alerts(key, iter([batch]), held))
+        return [r for c in changes for r in zip(c.response_id, c.old_value, c.new_value, c.is_alert)]
 
+    assert arrive((10, 1, 1, 1.0), (30, 3, 1, 2.0)) == [(3, 1.0, 2.0, True)]
+    assert arrive((10, 1, 1, 1.0)) == []
+    assert [(r[0], r[3]) for r in arrive((20, 2, 1, 2.0))] == [(2, True), (3, False)]
 
-def test_compacted_change_log_equals_latest_rows(spark, data_dir, tmp_path):
-    from obsflow.streaming.sinks import compact_changes
 
-    folder = f"{data_dir}/odd"
-    sink = _run_in_two_starts(spark, tmp_path, f"{folder}/api_responses.parquet", "requested_at",
-                              streams.current_values_stream)
-    latest = rows_of(streams.read_current_values(spark, sink))
-    compacted = compact_changes(spark, sink, ("series_code", "obs_date"), streams.CURRENT_VALUES,
-                                str(tmp_path / "compacted"))
-    assert rows_of(compacted.select(*streams.CURRENT_VALUES.fieldNames())) == latest
+@pytest.mark.parametrize("job,read", [
+    (streams.current_values_stream, streams.read_current_values),
+    (streams.yearly_mean_stream, streams.read_yearly_means),
+    (streams.revision_alert_stream, streams.read_alerts),
+])
+def test_a_new_checkpoint_goes_on_with_an_old_table(spark, data_dir, tmp_path, job, read):
+    """Earlier responses were read by a stream whose checkpoint is lost; a new one reads all again."""
+    streams.prefer_rocksdb_state(spark)
+    source, sink = f"{data_dir}/odd/api_responses.parquet", str(tmp_path / "sink")
+    once = None
+    for checkpoint in ("first", "second"):
+        job(streams.read_stream(spark, source), sink, str(tmp_path / checkpoint)).awaitTermination()
+        rows = rows_of(read(spark, sink))
+        assert once in (None, rows)
+        once = rows
+    keys = [r[:2] if read is not streams.read_alerts else r[4:6] for r in once]
+    assert len(keys) == len(set(keys)) > 0
