@@ -5,7 +5,8 @@ in a band of their signatures are compared exactly, similar ones are linked,
 and each group of linked lines keeps its first line.
 
 Each band key first compares its lines with one leader.  Then all its lines
-that are not yet in one group are compared with each other.
+that are not yet in one group are compared with each other.  Pairs whose whole
+signatures agree too little are ruled out before any text is read.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ from pyspark.sql import functions as F
 
 from obsflow.llm import text_batches as tb
 from obsflow.llm.components import connected_components
-from obsflow.llm.set_links import across, similar, stars, unsettled
+from obsflow.llm.set_links import across, unsettled
 from obsflow.llm.tables import KeyFilter, written
 
 #: Characters in a shingle: few enough that a small change leaves most of a short line's.
 SHINGLE = 5
 #: Two lines of similarity 0.8 agree in some band with probability 0.98.
 BANDS, ROWS = 8, 4
-#: 64-bit words that tell most unlike lines of up to some hundred characters apart.
-PARITY_WORDS = 8
 
-_HASHER = tb.RangeHash()
+_BANDS = [f"band{i}" for i in range(BANDS)]
+#: The last byte of every value of a signature, eight to a number.
+_MARKS = [f"marks{i}" for i in range(BANDS * ROWS // 8)]
 
 
 def _lines(
@@ -67,116 +68,167 @@ def _shingles(
     return hasher.ranges(sums, characters[at], np.minimum(characters[at + SHINGLE], np.repeat(ends, n))), cuts
 
 
-def _bands(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """One key for each line and band: the least shingles under four hashes."""
+def _signatures(shingles: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, the least shingles under 32 hashes: one key per band, and all last bytes."""
     low = (shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32)
     high = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    out = np.zeros((BANDS, len(cuts) - 1), np.uint64)
-    if not len(low):
-        return out
-    for band in range(BANDS):
-        for _ in range(ROWS):
+    bands = np.zeros((BANDS, len(cuts) - 1), np.uint64)
+    marks = np.zeros((len(cuts) - 1, BANDS * ROWS), np.uint8)
+    if len(low):
+        for i in range(BANDS * ROWS):
             low += high  # the next hash of a family made from two
             least = np.minimum.reduceat(low, cuts[:-1])
-            out[band] = tb.mix(out[band] + least + np.uint64(band + 1))
-    return out
+            band = i // ROWS
+            bands[band] = tb.mix(bands[band] + least + np.uint64(band + 1))
+            marks[:, i] = least
+    return bands, np.ascontiguousarray(marks.view(np.uint64).T)
 
 
 def _signed_lines(documents: DataFrame) -> DataFrame:
+    """Every line with a word: its place, digest, signature and bytes.
+
+    A line that occurs again soon after has only its place and digest.
+    """
+    signed = [*_BANDS, *_MARKS]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = tb.RangeHash()
         for batch in batches:
             for rows, numbers, digests, starts, ends, data, sums in _lines(batch.column(1), hasher):
-                shingles, cuts = _shingles(hasher, data, sums, starts, ends)
-                bands = _bands(shingles, cuts).T
-                # A line that occurs again in the chunk needs no second signature.
                 again = np.ones(len(digests), bool)
                 again[np.unique(digests, return_index=True)[1]] = False
-                offsets = np.concatenate([[0], np.cumsum(np.where(again, 0, BANDS))])
-                flat = np.ascontiguousarray(bands[~again]).reshape(-1).view(np.int64)
+                once = np.flatnonzero(~again)
+                shingles, cuts = _shingles(hasher, data, sums, starts[once], ends[once])
+                values = np.zeros((len(signed), len(digests)), np.int64)
+                values[:, once] = np.concatenate(_signatures(shingles, cuts)).view(np.int64)
+                texts = [None if a else data[i:j].tobytes() for a, i, j in zip(again, starts, ends, strict=True)]
                 yield pa.record_batch(
                     [
                         batch.column(0).take(pa.array(rows)),
                         pa.array(numbers.astype(np.int32)),
                         pa.array(digests.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat)),
+                        *(pa.array(column, mask=again) for column in values),
+                        pa.array(texts, pa.binary()),
                     ],
-                    names=["doc_id", "line_no", "line", "bands"],
+                    names=["doc_id", "line_no", "line", *signed, "text"],
                 )
 
     kind = documents.dtypes[0][1]
-    return documents.mapInArrow(run, f"doc_id {kind}, line_no int, line long, bands array<long>")
+    numbers = ", ".join(f"{name} long" for name in signed)
+    return documents.mapInArrow(run, f"doc_id {kind}, line_no int, line long, {numbers}, text binary")
 
 
-def _members(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """The bytes of lines, each taken from one document: ``places (id, doc_id)``.
+def _shared_keys(lines: DataFrame) -> DataFrame:
+    """Band keys that may belong to several lines: ``(id, marks0, ..., key)``.
 
-    A line is far smaller than its shingles, which are made where it is compared.
+    Most keys belong to one line and are left out before lines are shuffled by key.
     """
-    chosen = KeyFilter.of(places.select(F.xxhash64("doc_id")))
-    needed = KeyFilter.of(places.select(F.col("id").bitwiseXOR(F.xxhash64("doc_id"))))
+    signed = lines.where("text is not null").withColumnRenamed("line", "id")
+    uses = signed.select("id", F.explode(F.array(*_BANDS)).alias("key")).groupBy("key")
+    ends = uses.agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    recurring = KeyFilter.of(ends.where("first < last").select("key"))
+    names = ["id", *_MARKS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = tb.RangeHash()
         for batch in batches:
-            batch = batch.filter(pa.array(chosen.may_hold(np.asarray(batch.column(2)))))
-            keys = np.asarray(batch.column(2)).view(np.uint64)
-            for rows, _, digests, starts, ends, data, _ in _lines(batch.column(1), hasher):
-                _, once = np.unique(digests + tb.mix(rows.astype(np.uint64)), return_index=True)
-                once = once[needed.may_hold(digests[once] ^ keys[rows[once]])]
-                members = [data[starts[i] : ends[i]].tobytes() for i in once]
-                yield pa.record_batch(
-                    [
-                        batch.column(0).take(pa.array(rows[once])),
-                        pa.array(digests[once].view(np.int64)),
-                        pa.array(members, pa.binary()),
-                    ],
-                    names=["doc_id", "id", "members"],
-                )
+            for name in _BANDS:
+                keys = batch.column(name)
+                kept = pa.array(recurring.may_hold(np.asarray(keys)))
+                columns = [batch.column(c).filter(kept) for c in names]
+                yield pa.record_batch([*columns, keys.filter(kept)], names=[*names, "key"])
 
-    rows = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    sets = rows.mapInArrow(run, f"doc_id {documents.dtypes[0][1]}, id long, members binary")
-    return written(sets.join(places, ["doc_id", "id"]).select("id", "members"), "sets")
+    schema = ", ".join(f"{name} long" for name in [*names, "key"])
+    return signed.select(*names, *_BANDS).mapInArrow(run, schema).distinct()
 
 
-def _shingle_set(line: pa.Buffer) -> np.ndarray:
-    """The sorted distinct shingles of one line."""
-    data = np.frombuffer(line, np.uint8)
-    return np.unique(_shingles(_HASHER, data, _HASHER.sums(data), np.zeros(1, int), np.full(1, len(data)))[0])
+def _may_link(percent: int) -> Column:
+    """Whether the signatures of ``x`` and ``y`` agree as often as those of similar lines do.
 
+    Each value of two signatures agrees with a probability equal to the lines'
+    similarity.  The limit lies 3.5 standard deviations below what is expected.
+    """
+    share, values = percent / 100, BANDS * ROWS
+    most = values - int(share * values - 3.5 * (share * (1 - share) * values) ** 0.5)
 
-def _parities(texts: DataFrame) -> DataFrame:
-    """Per line, the size ``n`` of its shingle set and ``odd``, a few bits about it.
+    def differing(marks: str) -> str:
+        bits = f"(x.{marks} ^ y.{marks})"
+        for shift in (4, 2, 1):  # gather the bits of each byte in its last one
+            bits = f"({bits} | shiftrightunsigned({bits}, {shift}))"
+        return f"bit_count({bits} & {0x0101010101010101})"
 
-    Shingles are dealt to bits by their hash; a bit is set if it got an odd number.
-    """
+    return F.expr(f"{' + '.join(map(differing, _MARKS))} <= {most}")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, odd = [], []
-            for line in batch.column(1):
-                members = _shingle_set(line.as_buffer())
-                counts = np.bincount((tb.mix(members) % np.uint64(64 * PARITY_WORDS)).astype(int), minlength=64 * PARITY_WORDS)
-                sizes.append(len(members))
-                odd.append(np.packbits(counts & 1).view(np.int64))
-            words = np.array(odd, np.int64).reshape(-1, PARITY_WORDS).T
-            yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(w) for w in words)],
-                names=["id", "n", *(f"odd{i}" for i in range(PARITY_WORDS))],
-            )
 
-    return texts.mapInArrow(run, "id long, n long, " + ", ".join(f"odd{i} long" for i in range(PARITY_WORDS)))
+#: Pairs compared at a time: their numbers take 16 bits of each shingle.
+_PAIRS = 1 << 16
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the lines ``x`` and ``y`` can be similar, given their parities.
+def _pair_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut pairs of lines into parts of a bounded number of bytes, or one pair."""
+    sizes = sum(np.diff(np.frombuffer(c.buffers()[1], np.int32)[c.offset : c.offset + len(c) + 1]) for c in batch.columns[2:])
+    ends, first = np.cumsum(sizes, dtype=np.int64), 0
+    while first < len(ends):
+        before = ends[first] - sizes[first]
+        last = max(int(np.searchsorted(ends, before + tb.CHUNK_BYTES, "right")), first + 1)
+        last = min(last, first + _PAIRS)
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def _sets(lines: pa.Array, hasher: tb.RangeHash) -> np.ndarray:
+    """The distinct shingles of all lines, sorted, with the line's number in the first 16 bits."""
+    data = np.frombuffer(b"".join(lines.to_pylist()), np.uint8)
+    ends = np.cumsum([len(x.as_buffer()) for x in lines])
+    starts = np.append(0, ends[:-1])
+    shingles, cuts = _shingles(hasher, data, hasher.sums(data), starts, ends)
+    numbers = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(48), np.diff(cuts))
+    return _distinct(np.sort(numbers | (shingles >> np.uint64(16))))
 
-    Each differing bit takes a shingle that only one line has, so similar
-    lines always pass.
-    """
-    differing = " + ".join(f"bit_count(x.odd{i} ^ y.odd{i})" for i in range(PARITY_WORDS))
-    need = f"(({percent} * (x.n + y.n) + {99 + percent}) div {100 + percent})"
-    return F.expr(f"least(x.n, y.n) >= {need} and {differing} <= x.n + y.n - 2 * {need}")
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs ``(a, b)`` of lines that share ``percent`` of their distinct shingles."""
+    ids = pairs.select("a").union(pairs.select("b"))
+    needed = KeyFilter.of(ids)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(needed.may_hold(np.asarray(batch.column(0)))))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = tb.RangeHash()
+        for batch in batches:
+            for part in _pair_chunks(batch):
+                x, y = _sets(part.column(2), hasher), _sets(part.column(3), hasher)
+                both = np.sort(np.concatenate([x, y]))
+                union = _distinct(both)
+                n_both, n_union = (np.bincount((v >> np.uint64(48)).astype(int), minlength=part.num_rows) for v in (both, union))
+                keep = 100 * (n_both - n_union) >= percent * n_union
+                yield pa.RecordBatch.from_arrays(part.columns[:2], names=["a", "b"]).filter(pa.array(keep))
+
+    chosen = lines.where("text is not null").select("line", "text").mapInArrow(choose, "line long, text binary")
+    texts = written(chosen.groupBy("line").agg(F.first("text").alias("text")), "texts")
+    rows = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    return written(rows.mapInArrow(compare, "a long, b long"), "links")
+
+
+def _groups(lines: DataFrame, percent: int) -> DataFrame:
+    """The smallest line that each linked line reaches: ``(line, component)``."""
+    keys = written(_shared_keys(lines), "keys")
+    leader = F.min(F.struct("id", *_MARKS)).alias("x")
+    led = keys.groupBy("key").agg(leader, F.max("id").alias("last")).where("x.id < last").drop("last")
+    pairs = keys.alias("y").join(led, "key").where("x.id != y.id").where(_may_link(percent))
+    first = _similar(written(pairs.selectExpr("x.id as a", "y.id as b").distinct(), "pairs"), lines, percent)
+
+    # Lines unlike their leader may be like each other, so these meet as well.
+    groups = connected_components(first).withColumnRenamed("node", "id")
+    placed = keys.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = across(written(unsettled(placed), "mixed"), _may_link(percent))
+    rest = _similar(written(pairs.distinct(), "pairs"), lines, percent)
+    return connected_components(first.union(rest)).withColumnRenamed("node", "line")
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -190,36 +242,13 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     lines = written(_signed_lines(documents), "lines")
-
-    def texts_of(ids: DataFrame) -> DataFrame:
-        places = lines.join(ids.toDF("line").distinct(), "line").groupBy(F.col("line").alias("id"))
-        return _members(documents, written(places.agg(F.min("doc_id").alias("doc_id")), "places"))
-
-    keys = lines.select(F.col("line").alias("id"), F.explode("bands").alias("key"))
-    pairs = written(stars(keys.withColumn("rank", F.col("id"))).distinct(), "pairs")
-    texts = texts_of(pairs.select("a").union(pairs.select("b")))
-    first = written(similar(pairs, texts, percent, _shingle_set), "links")
-
-    # Lines unlike their leader may be like each other, so these meet as well.
-    groups = connected_components(first).withColumnRenamed("node", "id")
-    placed = keys.distinct().join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = written(unsettled(placed), "mixed")
-    texts = texts_of(mixed.select("id"))
-    pairs = across(mixed.join(written(_parities(texts), "parities"), "id"), _may_link(percent))
-    rest = similar(written(pairs.distinct(), "pairs"), texts, percent, _shingle_set)
-    groups = connected_components(first.union(rest))
-
-    # The first place of each distinct line, then of each group of lines.
+    # Most lines occur once and are like no other; only the rest can have copies.
+    places = lines.groupBy("line").agg(F.count("*").alias("places")).join(_groups(lines, percent), "line", "left")
+    found = places.where("places > 1 or component is not null").select("line", F.coalesce("component", "line").alias("component"))
+    members = written(lines.select("doc_id", "line_no", "line").join(found, "line").drop("line"), "members")
     place = F.struct("doc_id", "line_no")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    grouped = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
-        "component", F.coalesce("component", "line")
-    )
-    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    labels = grouped.select("line", "component").join(kept, "component").select("line", "kept")
     return (
-        lines.select("doc_id", "line_no", "line")
-        .join(labels, "line")
+        members.join(members.groupBy("component").agg(F.min(place).alias("kept")), "component")
         .where(place != F.col("kept"))
         .select(
             "doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no")

@@ -143,10 +143,10 @@ def _frequent(documents: DataFrame, percent: int, size: int) -> Frequent:
     shared = KeyFilter.of(_uses(documents, percent, size, None).select("shingle"))
     common = written(_uses(documents, percent, size, shared), "frequent")
     total = common.agg(F.sum("uses")).first()[0] or 0
-    rows = common.where(F.col("uses") > total // MAX_FREQUENT).toPandas()
-    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    rows = common.where(F.col("uses") > total // MAX_FREQUENT).toArrow()
+    shingles = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return Frequent(shingles[order], rows["uses"].to_numpy(np.int64)[order].clip(0, (1 << 31) - 1))
+    return Frequent(shingles[order], rows["uses"].to_numpy()[order].clip(0, (1 << 31) - 1))
 
 
 def _signatures(documents: DataFrame, frequent: Frequent, percent: int, size: int) -> DataFrame:

@@ -15,21 +15,6 @@ def least_overlap(percent: int, sizes: int) -> int:
     return -(-percent * sizes // (100 + percent))
 
 
-def stars(keys: DataFrame) -> DataFrame:
-    """Pair ids that share a key with one leader per key, as ``(a, b)``.
-
-    ``keys`` has ``id``, ``key`` and ``rank``; the id with the least rank
-    leads.  A key of n ids gives n - 1 pairs, however many ids share it.
-    """
-    leaders = (
-        keys.groupBy("key")
-        .agg(F.min_by("id", "rank").alias("a"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high")
-        .select("key", "a")
-    )
-    return keys.join(leaders, "key").where("id != a").select("a", F.col("id").alias("b"))
-
-
 def unsettled(placed: DataFrame) -> DataFrame:
     """The rows whose key occurs in several components, with its ``main`` one.
 

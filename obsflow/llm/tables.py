@@ -14,13 +14,23 @@ from obsflow.session import run_folder
 FILTER_BITS = 25
 
 
+#: Lets Spark delete the shuffle files of a query as soon as it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` to the session's shared checkpoint folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor, so what was
+    shuffled to make them is deleted at once.
     """
-    folder = run_folder(table.sparkSession, name)
-    table.write.parquet(folder)
+    folder, conf = run_folder(table.sparkSession, name), table.sparkSession.conf
+    before = conf.get(_CLEAN_UP, None)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        table.write.parquet(folder, compression="zstd")
+    finally:
+        conf.unset(_CLEAN_UP) if before is None else conf.set(_CLEAN_UP, before)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
@@ -45,10 +55,10 @@ class KeyFilter:
             )
             .groupBy("at")
             .agg(F.bit_or("bit").alias("bits"))
-            .toPandas()
+            .toArrow()
         )
         bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+        bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
         return cls(bits)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
