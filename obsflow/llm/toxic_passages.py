@@ -53,23 +53,24 @@ class ToxicityModel:
             return []
         at = np.searchsorted(self.words, tokens).clip(0, len(self.words) - 1)
         hits = np.flatnonzero(self.words[at] == tokens)
-        out: list[tuple[int, int, float, float]] = []  # start, end, total before and after
+        # Start, end, total before and after, and the nearest earlier segment of a lesser total before.
+        out: list[tuple[int, int, float, float, int]] = []
         total, last = 0.0, 0
         for hit, gain in zip(hits.tolist(), self.weights[at[hits]].tolist(), strict=True):
             before = total - DRIFT * (hit - last)
             total, last = before + gain, hit + 1
             start, low = hit, before
             # Join earlier segments while that raises the score of the whole.
-            while out:
-                i = len(out) - 1
-                while i >= 0 and out[i][2] >= low:
-                    i -= 1
-                if i < 0 or out[i][3] >= total:
+            while True:
+                lesser = len(out) - 1
+                while lesser >= 0 and out[lesser][2] >= low:
+                    lesser = out[lesser][4]
+                if lesser < 0 or out[lesser][3] >= total:
                     break
-                start, low = out[i][0], out[i][2]
-                del out[i:]
-            out.append((start, hit + 1, low, total))
-        return [(start, end, high - low) for start, end, low, high in out]
+                start, low = out[lesser][0], out[lesser][2]
+                del out[lesser:]
+            out.append((start, hit + 1, low, total, lesser))
+        return [(start, end, high - low) for start, end, low, high, _ in out]
 
     def surprise(self, score: float, n_words: int) -> float:
         """Minus the log of the chance that a clean text has such a segment."""
@@ -109,15 +110,13 @@ def _word_counts(documents: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def lexicon(
-    documents: DataFrame, least_weight: float = 2.0, least_z: float = 3.0, max_words: int = 50_000
-) -> list[Row]:
+def lexicon(documents: DataFrame, least_weight: float = 2.0, least_z: float = 3.0) -> list[Row]:
     """Words that mark toxic documents, as rows of ``word`` (fingerprint) and ``weight``.
 
     The prior weighs a tenth of the labelled documents, so rare words need
-    many more toxic than clean uses.  Of the words whose log-odds exceed
-    ``least_weight`` and ``least_z`` standard errors, the ``max_words`` surest
-    stay.
+    many more toxic than clean uses.  All words whose log-odds exceed
+    ``least_weight`` and ``least_z`` standard errors are taken; the bounded
+    number of labelled documents bounds theirs.
     """
     counts = _word_counts(documents)
     totals = counts.agg(
@@ -129,7 +128,7 @@ def lexicon(
 
     def log_odds(used: str, of: str):
         smoothed = F.col(used) + prior
-        return F.log(smoothed / (F.col(of) + every - smoothed))
+        return F.log(F.try_divide(smoothed, F.col(of) + every - smoothed))  # null if there is no other word
 
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     return (
@@ -138,8 +137,6 @@ def lexicon(
         .withColumn("weight", log_odds("toxic", "all_toxic") - log_odds("clean", "all_clean"))
         .withColumn("z", F.col("weight") / error)
         .where((F.col("z") > least_z) & (F.col("weight") > least_weight))
-        .orderBy(F.desc("z"), "word")
-        .limit(max_words)
         .select("word", "weight")
         .collect()
     )
