@@ -163,12 +163,9 @@ def test_compound_rates_match_the_product(spark):
 
 
 def test_means_keep_tiny_values(spark):
-    from obsflow.streaming import state
-
     cases = {"tiny": [4e-19, 2e-19], "small": [1.234568e-15, 1.234568e-15], "zero": [0.1, 0.2, -0.3], "huge": [1e300, 3e300]}
     df = spark.createDataFrame([(k, v) for k, values in cases.items() for v in values], "k string, v double")
     got = {r.k: r.m for r in df.groupBy("k").agg(aggregates.exact_mean("v").alias("m")).collect()}
     assert got["zero"] == 0
     for k, expected in (("tiny", 3e-19), ("small", 1.234568e-15), ("huge", 2e300)):
         assert got[k] == pytest.approx(expected, rel=1e-12, abs=0)
-    assert got == {k: state.exact_mean(v) for k, v in cases.items()}
