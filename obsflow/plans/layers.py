@@ -109,6 +109,10 @@ class Layout:
     def vintages(self) -> str:
         return f"{self.root}/silver/vintages"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.root}/bronze/withdrawn"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold/yearly_mean"
@@ -230,6 +234,20 @@ def full_refresh_job(spark: SparkSession, responses: DataFrame, raw: DataFrame,
     return gold
 
 
+#: Of several values for a key, the current one has the greatest of these columns.
+CURRENT_ORDER = ("updated_at", "source_rank", "source_id", "source_pos")
+
+
+def record_updates(records: DataFrame) -> DataFrame:
+    """Valid API records, typed, with the columns of the current Silver table."""
+    return valid_rows(typed_records(records)).select(
+        "series_code", "obs_date", "value",
+        F.col("requested_at").alias("updated_at"), F.lit("api").alias("origin"),
+        F.lit(1).alias("source_rank"), F.col("response_id").alias("source_id"),
+        F.col("position").alias("source_pos"), F.year("obs_date").alias("obs_year"),
+    )
+
+
 def upsert_silver(spark: SparkSession, records: DataFrame, layout: Layout) -> DataFrame:
     """Merge valid typed API records into the current Silver table by (series_code, obs_date).
 
@@ -237,15 +255,8 @@ def upsert_silver(spark: SparkSession, records: DataFrame, layout: Layout) -> Da
     landing, then the greater source id, then the greater position.  Only
     the observation years the records touch are rewritten.
     """
-    updates = valid_rows(typed_records(records)).select(
-        "series_code", "obs_date", "value",
-        F.col("requested_at").alias("updated_at"), F.lit("api").alias("origin"),
-        F.lit(1).alias("source_rank"), F.col("response_id").alias("source_id"),
-        F.col("position").alias("source_pos"), F.year("obs_date").alias("obs_year"),
-    )
     merge_latest(
-        spark, layout.current, updates, current.KEY,
-        ("updated_at", "source_rank", "source_id", "source_pos"), layout.fmt,
+        spark, layout.current, record_updates(records), current.KEY, CURRENT_ORDER, layout.fmt,
         partition_by=("obs_year",),
     )
     return read_table(spark, layout.current, layout.fmt)
@@ -380,7 +391,7 @@ UNION ALL
 SELECT series_code, obs_date, value, requested_at, 1, response_id, position, 'api' FROM ({VALID_API_RECORDS_SQL}) a
 """
 
-_CURRENT_CANDIDATES_SQL = f"""
+CURRENT_CANDIDATES_SQL = f"""
 SELECT * FROM ({_CANDIDATES_SQL}) c
 QUALIFY row_number() OVER (PARTITION BY series_code, obs_date
                            ORDER BY candidate_at DESC, source_rank DESC, source_id DESC, source_pos DESC) = 1
@@ -389,10 +400,10 @@ QUALIFY row_number() OVER (PARTITION BY series_code, obs_date
 FULL_REFRESH_SQL = f"""
 SELECT series_code, CAST(year(obs_date) AS INTEGER) AS ano,
        {exact_mean_sql('value')} AS media_valor, count(value) AS n_obs
-FROM ({_CURRENT_CANDIDATES_SQL}) c
+FROM ({CURRENT_CANDIDATES_SQL}) c
 GROUP BY ALL
 """
 
 SILVER_UPSERT_SQL = f"""
-SELECT series_code, obs_date, value, candidate_at AS updated_at, origin FROM ({_CURRENT_CANDIDATES_SQL}) c
+SELECT series_code, obs_date, value, candidate_at AS updated_at, origin FROM ({CURRENT_CANDIDATES_SQL}) c
 """

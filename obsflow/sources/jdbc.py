@@ -82,3 +82,48 @@ def add_missing(df: DataFrame, url: str, table: str, keys: Sequence[str], scope:
     """
     present = read_jdbc(df.sparkSession, url, table, **options).where(scope).select(*keys)
     write_jdbc(df.join(present, list(keys), "left_anti").select(*df.columns), url, table, mode="append", **options)
+
+
+def run_in_transaction(spark: SparkSession, url: str, statements: Sequence[str], **options: str) -> None:
+    """Run SQL statements on the database so that all of them take effect, or none."""
+    properties = spark._jvm.java.util.Properties()
+    for name, value in options.items():
+        properties.setProperty(name, value)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, properties)
+    try:
+        connection.setAutoCommit(False)
+        try:
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.executeUpdate(sql)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+    finally:
+        connection.close()
+
+
+def merge_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str], columns: Sequence[str], **options: str) -> str:
+    """Update the rows of ``table`` that share ``keys`` with ``df``, and add the others.
+
+    ``keys`` are unique in ``df``.  Its rows go to a table of their own first, whose name
+    is returned.  One ``MERGE`` then applies them, so readers see all changes or
+    none.  Of ``df``, only ``keys`` and ``columns`` are merged.
+    """
+    staged = f"{table}_changes"
+    write_jdbc(df, url, staged, **options)
+    names = [f'"{c}"' for c in (*keys, *columns)]
+    run_in_transaction(
+        df.sparkSession,
+        url,
+        [
+            f"MERGE INTO {table} t USING {staged} s ON "
+            + " AND ".join(f't."{k}" = s."{k}"' for k in keys)
+            + " WHEN MATCHED THEN UPDATE SET "
+            + ", ".join(f'"{c}" = s."{c}"' for c in columns)
+            + f" WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({', '.join(f's.{n}' for n in names)})"
+        ],
+        **options,
+    )
+    return staged

@@ -186,3 +186,19 @@ def merge_latest(
         .partitionBy(*partition_by)
         .save(path)
     )
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, touched: DataFrame) -> None:
+    """Replace some partitions of a Parquet table by ``rows``, which may come from the table itself.
+
+    The partitions are those whose ``column`` occurs in ``touched``.  One that
+    gets no rows is left empty; all others stay as they are.
+    """
+    values = {row[0] for row in touched.select(column).distinct().collect()}
+    if not values:
+        return
+    rows = rows.checkpoint(eager=True)
+    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(column).parquet(path)
+    for value in values - {row[0] for row in rows.select(column).distinct().collect()}:
+        rows.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")

@@ -1,11 +1,14 @@
 """Series analyses on small invented series, with results worked out by hand."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from obsflow.operators import economics, gaps, revisions, windows
+from obsflow.plans import analysis
+from obsflow.plans.observations import current_input
 
 D = dt.date
 
@@ -148,3 +151,33 @@ def test_transmission_of_a_rate(spark):
     assert got[7, 2] == (7, pytest.approx(1.0)) and got[7, 0][0] == 5 and abs(got[7, 0][1]) < 1
     assert {got[8, lag] for lag in range(4)} == {(7, None), (6, None), (5, None), (4, None)}
     assert {code for code, _ in got} == {7, 8}
+
+
+def test_forecasts_follow_each_series_own_pattern(spark):
+    wave = [10 + 3 * math.sin(i / 3) for i in range(72)]
+    rows = months(1, (2020, 1), wave) + months(2, (2020, 1), [4.0] * 60) + months(3, (2024, 3), [1.0] * 22)
+    rows += months(4, (2020, 1), [None if i == 40 else 5.0 + i for i in range(58)])  # ends before the cutoff
+    table = economics.monthly_forecasts(current(spark, rows), "2024-12-31")
+    found_rows = {(r.series_code, r.period_start): (r.forecast, r.actual) for r in table.collect()}
+    assert len(found_rows) == 36 and {code for code, _ in found_rows} == {1, 2, 4}  # series 3 is too short
+    for i in range(12):
+        day = D(2025, i + 1, 1)
+        assert found_rows[1, day] == (pytest.approx(wave[60 + i]), wave[60 + i])
+        assert found_rows[2, day] == (4.0, None)
+        assert found_rows[4, day] == (pytest.approx(65 + i), None)
+    # What comes after the cutoff changes no forecast.
+    earlier = economics.monthly_forecasts(current(spark, [r for r in rows if r[1] < D(2025, 1, 1)]), "2024-12-31")
+    assert {(r.series_code, r.period_start): r.forecast for r in earlier.collect()} == {k: v[0] for k, v in found_rows.items()}
+
+
+def test_forecasts_beat_repeating_the_last_value(spark, data_dir):
+    table = analysis.monthly_forecast(spark, f"{data_dir}/sf0.1").toPandas()
+    values = economics.monthly_values(current_input(spark, f"{data_dir}/sf0.1")).where("period_start < '2026-01-01'")
+    last = values.groupBy("series_code").agg(F.max_by("value", "period_start").alias("last")).toPandas()
+    table = table.merge(last, on="series_code")
+    assert table.forecast.notna().all() and not table.duplicated(["series_code", "period_start"]).any()
+    judged = table[table.actual.notna()]
+    errors = judged.assign(a=(judged.forecast - judged.actual).abs(), b=(judged["last"] - judged.actual).abs())
+    means = errors.groupby("series_code")[["a", "b"]].mean()
+    ratios = (means.a / means.b)[means.b > 0]
+    assert len(ratios) >= 10 and ratios.median() < 0.5
