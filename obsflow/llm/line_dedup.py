@@ -27,10 +27,12 @@ from obsflow.llm.tables import KeyFilter, written
 SHINGLE = 5
 #: Two lines of similarity 0.8 agree in some band with probability 0.98.
 BANDS, ROWS = 8, 4
+#: Values in a signature.  The bands take the first ones; all of them tell how similar two lines are.
+VALUES = 64
 
 _BANDS = [f"band{i}" for i in range(BANDS)]
-#: The last byte of every value of a signature, eight to a number.
-_MARKS = [f"marks{i}" for i in range(BANDS * ROWS // 8)]
+#: The last four bits of every value of a signature, 16 to a number.
+_MARKS = [f"marks{i}" for i in range(VALUES // 16)]
 
 
 def _lines(
@@ -59,29 +61,43 @@ def _shingles(
     """All shingles of some lines, and each line's first; a shorter line is one shingle."""
     opens = (data & 0xC0) != 0x80  # UTF-8: all bytes but those that continue a character
     opens[starts] = True
-    before = np.concatenate([[0], np.cumsum(opens)])
     characters = np.append(np.flatnonzero(opens), np.full(SHINGLE, len(data)))
-    first = before[starts]
-    n = np.maximum(before[ends] - first - SHINGLE + 1, 1)
+    # Fingerprints from every character on; those that run past a line's end are not used.
+    windows = hasher.ranges(sums, characters[:-SHINGLE], characters[SHINGLE:])
+    first, last = np.searchsorted(characters[:-SHINGLE], [starts, ends])
+    n = np.maximum(last - first - SHINGLE + 1, 1)
     cuts = np.concatenate([[0], np.cumsum(n)])
-    at = np.arange(cuts[-1]) + np.repeat(first - cuts[:-1], n)
-    return hasher.ranges(sums, characters[at], np.minimum(characters[at + SHINGLE], np.repeat(ends, n))), cuts
+    shingles = windows[np.arange(cuts[-1]) + np.repeat(first - cuts[:-1], n)]
+    short = np.flatnonzero(last - first < SHINGLE)
+    shingles[cuts[short]] = hasher.ranges(sums, starts[short], ends[short])
+    return shingles, cuts
+
+
+#: Shingles signed at a time, few enough for a processor's cache.
+_BLOCK = 1 << 15
 
 
 def _signatures(shingles: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each line, the least shingles under 32 hashes: one key per band, and all last bytes."""
-    low = (shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    high = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    bands = np.zeros((BANDS, len(cuts) - 1), np.uint64)
-    marks = np.zeros((len(cuts) - 1, BANDS * ROWS), np.uint8)
-    if len(low):
-        for i in range(BANDS * ROWS):
+    """For each line, the least shingles under 64 hashes: one key per band, and all last bits."""
+    lines = len(cuts) - 1
+    bands = np.zeros((BANDS, lines), np.uint64)
+    marks = np.zeros((len(_MARKS), lines), np.uint64)
+    first = 0
+    while first < lines:
+        last = max(int(np.searchsorted(cuts, cuts[first] + _BLOCK, "right")) - 1, first + 1)
+        block = shingles[cuts[first] : cuts[last]]
+        low = block.astype(np.uint32)
+        high = (block >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        at = cuts[first:last] - cuts[first]
+        for i in range(VALUES):
             low += high  # the next hash of a family made from two
-            least = np.minimum.reduceat(low, cuts[:-1])
-            band = i // ROWS
-            bands[band] = tb.mix(bands[band] + least + np.uint64(band + 1))
-            marks[:, i] = least
-    return bands, np.ascontiguousarray(marks.view(np.uint64).T)
+            least = np.minimum.reduceat(low, at).astype(np.uint64)
+            if i < BANDS * ROWS:
+                band = bands[i // ROWS, first:last]
+                band[:] = tb.mix(band + least + np.uint64(i // ROWS + 1))
+            marks[i // 16, first:last] |= (least & np.uint64(15)) << np.uint64(4 * (i % 16))
+        first = last
+    return bands, marks
 
 
 def _signed_lines(documents: DataFrame) -> DataFrame:
@@ -144,17 +160,18 @@ def _shared_keys(lines: DataFrame) -> DataFrame:
 def _may_link(percent: int) -> Column:
     """Whether the signatures of ``x`` and ``y`` agree as often as those of similar lines do.
 
-    Each value of two signatures agrees with a probability equal to the lines'
-    similarity.  The limit lies 3.5 standard deviations below what is expected.
+    Two values agree with a probability equal to the lines' similarity, and their
+    last four bits also by chance.  The limit lies 3.5 standard deviations below
+    what is expected.
     """
-    share, values = percent / 100, BANDS * ROWS
-    most = values - int(share * values - 3.5 * (share * (1 - share) * values) ** 0.5)
+    share = percent / 100 + (1 - percent / 100) / 16
+    most = VALUES - int(share * VALUES - 3.5 * (share * (1 - share) * VALUES) ** 0.5)
 
     def differing(marks: str) -> str:
         bits = f"(x.{marks} ^ y.{marks})"
-        for shift in (4, 2, 1):  # gather the bits of each byte in its last one
+        for shift in (2, 1):  # gather each value's bits in its last one
             bits = f"({bits} | shiftrightunsigned({bits}, {shift}))"
-        return f"bit_count({bits} & {0x0101010101010101})"
+        return f"bit_count({bits} & {0x1111111111111111})"
 
     return F.expr(f"{' + '.join(map(differing, _MARKS))} <= {most}")
 
