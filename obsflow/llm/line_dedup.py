@@ -4,7 +4,7 @@ Lines get MinHash signatures of their character shingles.  Lines that agree
 in a band of their signatures are compared exactly, similar ones are linked,
 and each group of linked lines keeps its first line.
 
-Each band key first compares its lines with one leader.  Then all its lines
+Each band key first compares its lines with two leaders.  Then all its lines
 that are not yet in one group are compared with each other.  Pairs whose whole
 signatures agree too little are ruled out before any text is read.
 """
@@ -235,12 +235,14 @@ def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 def _groups(lines: DataFrame, percent: int) -> DataFrame:
     """The smallest line that each linked line reaches: ``(line, component)``."""
     keys = written(_shared_keys(lines), "keys")
-    leader = F.min(F.struct("id", *_MARKS)).alias("x")
-    led = keys.groupBy("key").agg(leader, F.max("id").alias("last")).where("x.id < last").drop("last")
+    line = F.struct("id", *_MARKS)
+    leaders = keys.groupBy("key").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.id < high.id")
+    led = leaders.select("key", F.explode(F.array("low", "high")).alias("x"))
     pairs = keys.alias("y").join(led, "key").where("x.id != y.id").where(_may_link(percent))
-    first = _similar(written(pairs.selectExpr("x.id as a", "y.id as b").distinct(), "pairs"), lines, percent)
+    pairs = pairs.selectExpr("least(x.id, y.id) as a", "greatest(x.id, y.id) as b")
+    first = _similar(written(pairs.distinct(), "pairs"), lines, percent)
 
-    # Lines unlike their leader may be like each other, so these meet as well.
+    # Lines unlike their leaders may be like each other, so these meet as well.
     groups = connected_components(first).withColumnRenamed("node", "id")
     placed = keys.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     pairs = across(written(unsettled(placed), "mixed"), _may_link(percent))
