@@ -12,6 +12,7 @@ from obsflow.operators.requests import response_outcomes
 from obsflow.sources.api import accepted_records
 from obsflow.sources.tables import read_input
 from obsflow.streaming import state, streams
+from obsflow.streaming.sinks import KeyedTableSink
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
 
@@ -111,6 +112,22 @@ def test_revision_alerts_late_record_cancels_alert():
             self.exists, self.get = True, value
 
     held, key = State(), (7, dt.date(2025, 1, 1))
+def test_alert_table_makes_no_python_call_per_observation(spark, data_dir, tmp_path, monkeypatch):
+    """The job's own table and the stream of changes hold the same alerts."""
+    source = f"{data_dir}/odd/api_responses.parquet"
+    streams.prefer_rocksdb_state(spark)
+    table = KeyedTableSink(str(tmp_path / "changes"), ("response_id", "position"))
+    writer = streams.revision_changes(streams.read_stream(spark, source)).writeStream.outputMode("update")
+    options = {"checkpointLocation": str(tmp_path / "state")}
+    writer.foreachBatch(table).options(**options).trigger(availableNow=True).start().awaitTermination()
+    expected = rows_of(streams.read_alerts(spark, table.path))
+
+    monkeypatch.setattr(state, "update_revision_alerts", None)
+    got = rows_of(streams.revision_alert_stream_query(spark, f"{data_dir}/odd"))
+    assert len(got) > 0
+    assert_same_rows(got, expected)
+
+
 
     def arrive(*records):
         batch = pd.DataFrame(records, columns=["requested_micros", "response_id", "position", "value"])
