@@ -63,6 +63,16 @@ def test_bronze_stream(spark, data_dir, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(sink)), rows_of(read_input(spark, folder, "raw_observations")))
 
 
+def test_bronze_takes_small_files_together(spark, tmp_path):
+    """Many small files need few micro-batches, and each row comes once."""
+    table = tmp_path / "raw_observations.parquet"
+    spark.range(0, 12, 1, 12).selectExpr("id AS series_code", "'1.0' AS valor").write.parquet(str(table))
+    got = streams.bronze_stream_query(spark, str(tmp_path))
+    assert sorted(r.series_code for r in got.collect()) == list(range(12))
+    commits = os.path.join(os.path.dirname(got.inputFiles()[0].removeprefix("file://")), "_spark_metadata")
+    assert [f for f in os.listdir(commits) if f.isdigit()] == ["0"]
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_current_values_stream(spark, data_dir, tmp_path, reverse):
     folder = f"{data_dir}/odd"
@@ -102,16 +112,6 @@ def test_revision_alert_stream(spark, data_dir, tmp_path, reverse):
     assert_same_rows(rows_of(streams.read_alerts(spark, sink)), expected)
 
 
-def test_revision_alerts_late_record_cancels_alert():
-    """A late record between two values moves the alert to itself."""
-
-    class State:
-        exists, get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    held, key = State(), (7, dt.date(2025, 1, 1))
 def test_alert_table_makes_no_python_call_per_observation(spark, data_dir, tmp_path, monkeypatch):
     """The job's own table and the stream of changes hold the same alerts."""
     source = f"{data_dir}/odd/api_responses.parquet"
@@ -128,6 +128,16 @@ def test_alert_table_makes_no_python_call_per_observation(spark, data_dir, tmp_p
     assert_same_rows(got, expected)
 
 
+def test_revision_alerts_late_record_cancels_alert():
+    """A late record between two values moves the alert to itself."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    held, key = State(), (7, dt.date(2025, 1, 1))
 
     def arrive(*records):
         batch = pd.DataFrame(records, columns=["requested_micros", "response_id", "position", "value"])
