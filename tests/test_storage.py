@@ -44,6 +44,15 @@ def test_csv_write_replaces_earlier_output(spark, tmp_path):
     assert read_csv(spark, path, layers.RAW_SCHEMA).count() == 1
 
 
+def test_csv_of_many_rows_is_several_files(spark, tmp_path):
+    """Files can't be split by readers, so none may grow with the table."""
+    path = str(tmp_path / "many")
+    write_csv(spark.range(0, 1_100_000, 1, 1).selectExpr("id", "'a' AS text"), path)
+    back = read_csv(spark, path, "id long, text string")
+    assert len(back.inputFiles()) == 3
+    assert back.count() == 1_100_000
+
+
 def test_csv_without_schema_reads_text(spark, tmp_path):
     path = str(tmp_path / "csv")
     write_csv(spark.createDataFrame(AWKWARD, layers.RAW_SCHEMA), path)
