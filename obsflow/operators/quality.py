@@ -26,23 +26,28 @@ def parse_defects(typed: DataFrame) -> DataFrame:
 
 
 def duplicate_landings(raw: DataFrame) -> DataFrame:
-    """Batches with a line landed more than once, with their row and line counts."""
-    lines = raw.groupBy("batch_id", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max("series_code").alias("series_code"),
-        F.max("source_file").alias("source_file"),
-    )
-    return (
+    """Batches with a line landed more than once, with their row and line counts.
+
+    Lines are sorted by number, without their texts, as hardly any two of them are
+    alike and a hash table would hold them all.  The texts are those of the batch's few files.
+    """
+    line = Window.partitionBy("batch_id", "line_no").orderBy("line_no")
+    lines = raw.select("batch_id", "line_no").repartition("batch_id").withColumn("copy", F.row_number().over(line))
+    repeated = (
         lines.groupBy("batch_id")
         .agg(
-            F.max("series_code").alias("series_code"),
-            F.max("source_file").alias("source_file"),
-            F.sum("copies").alias("n_rows"),
-            F.count(F.lit(1)).alias("distinct_lines"),
-            F.count_if(F.col("copies") > 1).alias("repeated_lines"),
+            F.count_if(F.col("copy") == 1).alias("distinct_lines"),
+            F.count_if(F.col("copy") == 2).alias("repeated_lines"),
         )
         .where(F.col("repeated_lines") > 0)
     )
+    files = raw.groupBy(F.col("batch_id").alias("_batch"), "series_code", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    batches = files.groupBy("_batch").agg(
+        F.max("series_code").alias("series_code"), F.max("source_file").alias("source_file"), F.sum("n").alias("n_rows")
+    )
+    return repeated.join(batches, F.col("batch_id").eqNullSafe(F.col("_batch"))).select(
+        "batch_id", "series_code", "source_file", "n_rows", "distinct_lines", "repeated_lines"
+    )
 
 
 def landing_volume_daily(typed: DataFrame) -> DataFrame:

@@ -53,3 +53,11 @@ def test_windows_partition_by_series(spark, folder):
     plan = _final_plan(observations.daily_variation(spark, folder))
     assert re.search(r"Window \[.*partitionBy|Window \[", plan)
     assert "hashpartitioning(series_code" in plan
+
+
+def test_repeated_lines_are_found_without_sorting_texts(spark, folder):
+    """Only numbers are sorted line by line; texts are first reduced to one row per file."""
+    plan = _plan(observations.duplicate_landings(spark, folder))
+    sorts = re.findall(r"Sort \[(.*)", plan)
+    assert sorts and not any("source_file" in s for s in sorts)
+    assert re.search(r"HashAggregate\(keys=\[batch_id[^]]*source_file", plan)
