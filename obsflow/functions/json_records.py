@@ -4,8 +4,8 @@ A body is usable only if it is one complete JSON array whose elements are all
 objects.  Each object gives one record with its ``data`` and ``valor``
 members as text.  Numbers keep the text they were written with, which
 Spark's own JSON reader would rewrite (``5.253100e-02`` would become
-``0.052531``), so the decoding runs as an Arrow-batched pandas function over
-the body column.  Exploding the records into rows stays in Spark.
+``0.052531``), so the decoding runs as an Arrow function over the body
+column.  Exploding the records into rows stays in Spark.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,10 @@ RECORD_TYPE = T.ArrayType(
     )
 )
 
+_ARROW_RECORDS = pa.list_(pa.struct([("data", pa.string()), ("valor", pa.string())]))
+
+#: So many bodies are Python objects at a time, which take over ten times the memory of their text.
+_BODIES_AT_ONCE = 16
 
 #: Half of a surrogate pair: an escape in JSON can name one, but no text can hold it.
 LONE_SURROGATE = re.compile("[\ud800-\udfff]")
@@ -58,10 +62,12 @@ def decode_body(body: str | None) -> list[dict] | None:
     ]
 
 
-@F.pandas_udf(RECORD_TYPE)
-def decode_records(body: pd.Series) -> pd.Series:
+@F.arrow_udf(RECORD_TYPE)
+def decode_records(body: pa.Array) -> pa.Array:
     """Array of (data, valor) records per body; null for an unusable body."""
-    return body.map(decode_body)
+    pieces = (body.slice(at, _BODIES_AT_ONCE) for at in range(0, len(body), _BODIES_AT_ONCE))
+    decoded = [pa.array(map(decode_body, piece.to_pylist()), _ARROW_RECORDS) for piece in pieces]
+    return pa.concat_arrays(decoded or [pa.array([], _ARROW_RECORDS)])
 
 
 # Keeps the optimizer from copying the call into filters, which would decode a body again.

@@ -250,3 +250,28 @@ def test_half_a_surrogate_pair_is_replaced(spark):
     bodies = spark.createDataFrame([('[{"data":"\\ud800","valor":["\\udc00"]},{"data":"\\ud83d\\ude00"}]',)], "body string")
     (row,) = bodies.select(decode_records("body").alias("r")).collect()
     assert [tuple(r) for r in row.r] == [("\ufffd", '["\ufffd"]'), ("\U0001f600", None)]
+
+
+def test_decoding_keeps_few_bodies_as_python_objects(spark, monkeypatch):
+    """Decoded records of a batch wait as Arrow data, not as Python objects of many times that size."""
+    import gc
+
+    import pyarrow as pa
+
+    from obsflow.functions import json_records
+
+    class Record(dict):
+        """A dictionary whose instances can be counted."""
+
+    decode = json_records.decode_body
+    alive = []
+
+    def counted(body):
+        alive.append(sum(isinstance(o, Record) for o in gc.get_objects()) if len(alive) % 100 == 99 else 0)
+        return [Record(r) for r in decode(body)]
+
+    monkeypatch.setattr(json_records, "decode_body", counted)
+    bodies = pa.array(['[{"data": "01/02/2025", "valor": "1.50"}]'] * 1_000)
+    records = json_records.decode_records.func(bodies)
+    assert len(records) == 1_000 and records[999].as_py() == [{"data": "01/02/2025", "valor": "1.50"}]
+    assert len(alive) == 1_000 and max(alive) < 100
