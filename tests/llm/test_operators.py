@@ -131,6 +131,23 @@ def test_short_lines_with_one_changed_character(spark):
     assert {(r.doc_id, r.kept_doc_id) for r in found} == {(1, 0), (3, 2)}
 
 
+def test_lines_meet_their_leaders_only_once(spark, monkeypatch):
+    # Invented lines, about 0.7 similar to one another.
+    draw = random.Random(4)
+    base = "".join(draw.choices("abcdefghij ", k=400))
+    lines = [base[: 130 * i] + "".join(draw.choices("uvwxyz", k=35)) + base[130 * i + 35 :] for i in range(3)]
+    compared, similar = [], line_dedup._similar
+
+    def noted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", noted)
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert line_dedup.repeated_lines(documents).count() == 0
+    assert compared == [3, 0]
+
+
 def test_lines_of_a_family_meet_without_their_leader(spark):
     # Invented lines: pairs that are about 0.9 similar, and 0.6 to 0.7 to the other pairs.
     draw = random.Random(3)
