@@ -165,6 +165,30 @@ def test_lines_of_a_family_meet_without_their_leader(spark):
     assert {r.doc_id: r.kept_doc_id for r in repeated.collect()} == {i: k for i, k in expected.items() if i != k}
 
 
+def test_unlike_lines_of_a_family_are_not_compared(spark, monkeypatch):
+    # Invented lines: 12 that are about 0.7 similar to one another, each with a copy that is over 0.9 similar to it.
+    draw = random.Random(6)
+
+    def change(line: str, start: int, n: int) -> str:
+        return line[:start] + "".join(draw.choices("uvwxyz", k=n)) + line[start + n :]
+
+    base = "".join(draw.choices("abcdefghij ", k=400))
+    family = [change(base, 30 * i, 28) for i in range(12)]
+    lines = [x for line in family for x in (line, change(line, 380, 8))]
+    compared, across = [], line_dedup.across
+
+    def noted(*args):
+        pairs = across(*args)
+        compared.extend(pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "across", noted)
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.repeated_lines(documents).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(i + 1, i) for i in range(0, 24, 2)}
+    assert not compared  # the copies met as leaders of a key
+
+
 @pytest.mark.parametrize("max_group", [2_000, 1])
 def test_repeated_passages(documents, empty, texts, monkeypatch, max_group):
     monkeypatch.setattr(repeated_passages, "MAX_GROUP", max_group)
