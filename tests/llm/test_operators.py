@@ -9,6 +9,7 @@ from collections import defaultdict
 from importlib.resources import files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from obsflow.llm import (
@@ -259,6 +260,18 @@ def test_words_encode_as_in_their_text():
         assert encoder.ids(text.encode()) == expected.tobytes(), ascii(text)
 
 
+def test_a_column_of_texts_is_encoded_at_once():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model, encoder = Tokenizer.from_file(path), packing.WordEncoder.from_file(path)
+    texts = ["One two!", None, "", "two\u0301 ONE", " ÉTÉ don't", "!", "x9 <|endoftext|>ONE", "one"]
+    (first, ids, cuts), *others = encoder.encode(pa.array(texts))
+    assert (first, others) == (0, [])
+    found = [ids[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    assert found == [model.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_licenses(spark):
     notice = "released under the MIT LICENCE"
     rows = [(1, notice), (2, f"words\n{notice}!\nwords"), (3, "a license"), (4, None), (5, ""), (6, f"{notice} not")]
