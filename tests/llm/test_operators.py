@@ -210,6 +210,17 @@ def test_repeated_passages(documents, empty, texts, monkeypatch, max_group):
     assert repeated_passages.repeated_spans(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 7, 20, 40])
+def test_suffix_ranks_leave_room_for_every_equal_place(length):
+    data = np.frombuffer(bytes(random.Random(length).choices(b"ab", k=60)) * 2, np.uint8)
+    starts = [data[i : i + length].tobytes() for i in range(len(data) - length + 1)]
+    ranks, classes, places = np.unique(
+        repeated_passages.suffix_classes(data, length), return_inverse=True, return_counts=True
+    )
+    assert classes.tolist() == [sorted(set(starts)).index(start) for start in starts]
+    assert (np.diff(ranks) >= places[:-1]).all()
+
+
 def test_token_counts_match_the_tokenizer(documents, texts):
     from sentencepiece import SentencePieceProcessor
 
