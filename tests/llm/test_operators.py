@@ -395,3 +395,12 @@ def test_further_prefixes_never_dismiss_similar_sets():
                 assert passes or not similar
                 dismissed += not passes
     assert dismissed > 100
+
+
+def test_groups_are_settled_once_all_nodes_hang_under_roots(spark):
+    def settled(*links):
+        return components._settled(spark.createDataFrame(links, "high long, low long"))
+
+    assert settled((2, 1), (3, 1), (5, 4))
+    assert not settled((2, 1), (3, 2))
+    assert not settled((3, 1), (3, 2))
